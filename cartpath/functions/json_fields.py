@@ -53,35 +53,50 @@ def field_text(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "string")
 
 
-def _int_from_text_or_number(v: Column, pattern: str) -> Column:
-    kind = json_kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        .when((kind == "STRING") & F.regexp_like(text, F.lit(pattern)), text.try_cast("bigint"))
+def present(parsed: Column, path: str) -> Column:
+    """True when the field exists and is not JSON null (cheaper than its text)."""
+    v = F.try_variant_get(parsed, path, "variant")
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def scalar_parts(v: Column) -> tuple[Column, Column]:
+    """(kind, text) of a variant, the pieces the typed readers use.
+
+    A JSON integer's text is its digits, so integers are read from the text
+    with a cheap ``try_cast``; asking the variant for a number directly is
+    much slower when the value turns out to be a string.
+    """
+    return json_kind(v), F.try_variant_get(v, "$", "string")
+
+
+def integer_from_parts(kind: Column, text: Column, pattern: str) -> Column:
+    """A JSON integer, or text matching ``pattern``, read as a 64-bit integer."""
+    return F.when(
+        (kind == "BIGINT") | ((kind == "STRING") & F.regexp_like(text, F.lit(pattern))),
+        text.try_cast("bigint"),
     )
 
 
-def int32_field(v: Column) -> Column:
+def int32_from_parts(kind: Column, text: Column) -> Column:
     """A count written as a JSON integer or as text of an optional minus and
     digits, within signed 32 bits; null otherwise (3.5, "abc", 2147483648)."""
-    n = _int_from_text_or_number(v, _SIGNED_DIGITS)
+    n = integer_from_parts(kind, text, _SIGNED_DIGITS)
     return F.when(n.between(INT32_MIN, INT32_MAX), n.cast("int"))
 
 
-def event_time_field(v: Column) -> Column:
+def int32_field(v: Column) -> Column:
+    return int32_from_parts(*scalar_parts(v))
+
+
+def event_time_from_parts(kind: Column, text: Column) -> Column:
     """Event time from either accepted form, as a UTC TIMESTAMP; null when invalid.
 
     Text ``yyyy-MM-dd_HH:mm:ss`` must be zero-padded and name a real date and
     time; a JSON integer or text of digits is epoch milliseconds from 0 to
     the end of year 9999.
     """
-    kind = json_kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    millis = _int_from_text_or_number(v, _DIGITS)
-    from_millis = F.when(
-        millis.between(0, MAX_EVENT_TIME_MS), F.timestamp_millis(millis)
-    )
+    millis = integer_from_parts(kind, text, _DIGITS)
+    from_millis = F.when(millis.between(0, MAX_EVENT_TIME_MS), F.timestamp_millis(millis))
     # The trailing "Z" pins the instant to UTC whatever the session time zone is.
     from_text = F.when(
         (kind == "STRING") & F.regexp_like(text, F.lit(_EVENT_TIME_TEXT)),
@@ -90,9 +105,13 @@ def event_time_field(v: Column) -> Column:
     return F.coalesce(from_millis, from_text)
 
 
+def event_time_field(v: Column) -> Column:
+    return event_time_from_parts(*scalar_parts(v))
+
+
 def bigint_field(v: Column) -> Column:
     """A JSON integer within 64 bits; null for any other value."""
-    return F.when(json_kind(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    return F.when(json_kind(v) == "BIGINT", F.try_variant_get(v, "$", "string").try_cast("bigint"))
 
 
 def money_field(v: Column) -> Column:
@@ -101,3 +120,15 @@ def money_field(v: Column) -> Column:
         F.regexp_like(json_kind(v), F.lit(_MONEY_TYPES)),
         F.try_variant_get(v, "$", "decimal(18,2)"),
     )
+
+
+def barrier(df, fields: dict[str, Column]):
+    """Add ``fields`` through a one-row generator.
+
+    Filters on these fields then stay above the generator instead of being
+    pushed below it, where the optimizer would copy each field's whole
+    expression, the JSON parse included, into the filter.  So every message
+    is parsed exactly once.
+    """
+    row = F.struct(*[c.alias(name) for name, c in fields.items()])
+    return df.select("*", F.inline(F.array(row)))

@@ -45,50 +45,57 @@ def classify_event_messages(messages: DataFrame) -> DataFrame:
     """All event messages (replays included) with typed fields and ``reason``.
 
     ``reason`` is null for accepted messages.  Typed fields of rejected
-    messages are whatever could be read and must not be used.
+    messages are whatever could be read and must not be used.  The message
+    is parsed once; the checks read cheap pieces of it, and the payload and
+    ``data`` text are only built for the rows a caller keeps.
     """
-    parsed = messages.withColumn("_json", J.parse_message(F.col("value")))
-    v = F.col("_json")
-    is_obj = J.is_json_object(F.col("value"), v)
-    user_id = J.field_text(v, "$.userId")
-    channel = J.field_text(v, "$.channel")
-    event_type = J.field_text(v, "$.eventType")
-    data = J.field_text(v, "$.data")
-    event_time_raw = J.field(v, "$.eventTime")
-    out = parsed.select(
-        "seq",
-        "arrival_ts",
-        *[c for c in ("topic_partition", "msg_key") if c in messages.columns],
-        "value",
-        user_id.alias("user_id"),
-        channel.alias("channel"),
-        event_type.alias("event_type"),
-        J.event_time_field(event_time_raw).alias("event_time"),
-        J.field_text(v, "$.eventTime").isNotNull().alias("_has_event_time"),
-        data.alias("data"),
-        J.bigint_field(J.field(v, "$.data.productId")).alias("product_id"),
-        J.money_field(J.field(v, "$.data.price")).alias("price"),
-        J.money_field(J.field(v, "$.data.amount")).alias("amount"),
-        is_obj.alias("_is_object"),
+    passthrough = [c for c in ("topic_partition", "msg_key") if c in messages.columns]
+    parsed = messages.select(
+        "seq", "arrival_ts", *passthrough, "value", J.parse_message(F.col("value")).alias("_json")
     )
-    event_time_text = F.col("_has_event_time")
+    v = F.col("_json")
+    et_kind, et_text = J.scalar_parts(J.field(v, "$.eventTime"))
+    pieces = J.barrier(
+        parsed,
+        {
+            "_is_object": J.is_json_object(F.col("value"), v),
+            "user_id": J.field_text(v, "$.userId"),
+            "channel": J.field_text(v, "$.channel"),
+            "event_type": J.field_text(v, "$.eventType"),
+            "_has_data": J.present(v, "$.data"),
+            "_et_kind": et_kind,
+            "_et_text": et_text,
+        },
+    )
+    event_time = J.event_time_from_parts(F.col("_et_kind"), F.col("_et_text"))
     missing = (
         F.col("user_id").isNull()
         | F.col("channel").isNull()
         | F.col("event_type").isNull()
-        | F.col("data").isNull()
-        | ~event_time_text
+        | ~F.col("_has_data")
+        | F.col("_et_text").isNull()
     )
     reason = _first_reason(
         (~F.col("_is_object"), MALFORMED_JSON),
         (missing, MISSING_FIELD),
         (~F.col("event_type").isin(*EVENT_TYPES), UNKNOWN_EVENT_TYPE),
-        (F.col("event_time").isNull(), BAD_EVENT_TIME),
+        (event_time.isNull(), BAD_EVENT_TIME),
     )
-    return (
-        out.withColumn("reason", reason)
-        .withColumn("event_time_ms", F.unix_millis("event_time"))
-        .drop("_is_object", "_has_event_time")
+    return pieces.select(
+        "seq",
+        "arrival_ts",
+        *passthrough,
+        "value",
+        "user_id",
+        "channel",
+        "event_type",
+        event_time.alias("event_time"),
+        F.unix_millis(event_time).alias("event_time_ms"),
+        J.field_text(v, "$.data").alias("data"),
+        J.bigint_field(J.field(v, "$.data.productId")).alias("product_id"),
+        J.money_field(J.field(v, "$.data.price")).alias("price"),
+        J.money_field(J.field(v, "$.data.amount")).alias("amount"),
+        reason.alias("reason"),
     )
 
 
