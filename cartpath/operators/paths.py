@@ -331,3 +331,50 @@ def transitions(segmented: DataFrame) -> DataFrame:
             F.col("_first.event_type").alias("to_type"),
         )
     )
+
+
+def summarize_paths_with_payload(segmented: DataFrame) -> DataFrame:
+    """Path counts plus the closing purchase's product, price and amount.
+
+    ``segmented`` must carry the payload columns of the events.
+    """
+    purchase = F.when(
+        F.col("event_type") == PURCHASE, F.struct("product_id", "price", "amount")
+    )
+    return segmented.groupBy(*PATH_KEYS).agg(
+        F.count("*").cast("int").alias("purchase_path_length"),
+        F.sum(_is(VIEW_PRODUCT)).cast("int").alias("views"),
+        F.max(F.when(F.col("event_type") == PURCHASE, F.col("arrival_ts"))).alias("closed_at"),
+        F.max(purchase).alias("_purchase"),
+    ).select(*PATH_KEYS, "purchase_path_length", "views", "closed_at", "_purchase.*")
+
+
+def out_of_order_events(segmented: DataFrame) -> DataFrame:
+    """Per user and channel, events that arrived after an event with a later
+    event time.
+
+    The running maximum of event time is taken inside each slice; for split
+    keys the maximum of earlier slices comes from a table with one row per
+    slice, broadcast back.
+    """
+    w = Window.partitionBy(*KEYS, "slice").orderBy(*ORDER)
+    local = segmented.withColumn(
+        "_prev_max", F.max("event_time").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    per_slice = (
+        segmented.filter(F.col("split_key"))
+        .groupBy(*KEYS, "slice")
+        .agg(F.max("event_time").alias("_slice_max"))
+    )
+    wk = Window.partitionBy(*KEYS).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(*KEYS, "slice", F.max("_slice_max").over(wk).alias("_carry"))
+    joined = local.join(F.broadcast(carry), [*KEYS, "slice"], "left")
+    later_seen = F.greatest("_prev_max", "_carry") > F.col("event_time")
+    return (
+        joined.groupBy(*KEYS)
+        .agg(
+            F.count("*").alias("events"),
+            F.sum(F.when(later_seen, 1).otherwise(0)).cast("long").alias("out_of_order"),
+        )
+        .filter(F.col("out_of_order") > 0)
+    )
