@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cartpath.operators import parse
 from cartpath.operators.configs import config_versions
 from cartpath.operators.paths import DEFAULT_POLICY, SkewPolicy, segment, summarize_paths
-from cartpath.operators.rules import Rule, alerts_from_judged, judge_paths, with_default_rule
+from cartpath.operators.rules import alerts_from_judged, judge_paths
 from cartpath.session import checkpoint_dir
 from cartpath.sources.topics import read_config_messages, read_event_messages, table_path
 
@@ -120,7 +120,8 @@ class PathJob:
 
     @cached_property
     def version_rows(self) -> int:
-        return self.versions.count()
+        """Upper bound on the rule versions: the config message count."""
+        return self.config_messages.count()
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -130,10 +131,3 @@ class PathJob:
     @cached_property
     def alerts(self) -> DataFrame:
         return alerts_from_judged(self.judged)
-
-    def alerts_with_default(self, default: Rule) -> DataFrame:
-        judged = with_default_rule(self.judged, default)
-        return alerts_from_judged(judged).join(
-            judged.select("user_id", "channel", "path_id", "used_default"),
-            ["user_id", "channel", "path_id"],
-        )

@@ -58,9 +58,21 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_topic(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Batch read of a topic dump in Parquet with a fixed schema."""
-    return _conform(spark.read.schema(schema).parquet(path), schema)
+def read_topic(spark: SparkSession, path: str, schema: StructType, spread: bool = True) -> DataFrame:
+    """Batch read of a topic dump in Parquet with a fixed schema.
+
+    Parsing JSON is the costliest per-row step, and it runs in the scan's
+    tasks.  A dump with fewer input splits than the cluster has cores (a
+    small file with one row group) is spread by ``seq`` first, so that
+    parsing still uses every core; a large input already has enough splits
+    and is left alone.  ``spread=False`` skips this for topics that stay
+    small at any scale, such as the rule configs.
+    """
+    df = _conform(spark.read.schema(schema).parquet(path), schema)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, "seq")
+    return df
 
 
 def read_event_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +80,7 @@ def read_event_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_config_messages(spark: SparkSession, path: str) -> DataFrame:
-    return read_topic(spark, path, CONFIG_MESSAGE_SCHEMA)
+    return read_topic(spark, path, CONFIG_MESSAGE_SCHEMA, spread=False)
 
 
 def read_alert_messages(spark: SparkSession, path: str) -> DataFrame:
