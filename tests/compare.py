@@ -51,9 +51,19 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 JSON_TEXT_COLUMNS = {"data"}
 
 
+def _canonical(obj):
+    if isinstance(obj, dict):
+        return tuple(sorted((k, _canonical(v)) for k, v in obj.items()))
+    if isinstance(obj, list):
+        return tuple(_canonical(v) for v in obj)
+    if isinstance(obj, Decimal):
+        return obj.normalize()
+    return obj
+
+
 def _cell(name: str, value):
     if name in JSON_TEXT_COLUMNS and isinstance(value, str):
-        return json.dumps(json.loads(value), sort_keys=True)
+        return _canonical(json.loads(value, parse_float=Decimal, parse_int=Decimal))
     return normalize(value)
 
 
