@@ -426,6 +426,12 @@ def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_activity_profile(_typed_events(spark, folder))
 
 
+def channel_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.channel_spelling_variants(
+        _typed_events(spark, folder), parse.parse_configs(_configs(spark, folder))
+    )
+
+
 def sample_alerts_per_channel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sample_alerts_per_channel(_job(spark, folder).alerts, n=20, seed=7)
 

@@ -468,3 +468,40 @@ def sample_alerts_per_channel(alerts: DataFrame, n: int = 20, seed: int = 0) ->
     keyed = alerts.withColumn("_key", F.xxhash64(F.lit(seed), "user_id", "channel", "path_id"))
     ranked = top_k_per_group(keyed, "channel", [F.col("_key").asc()], n, salt=F.col("_key"))
     return ranked.drop("_key", "rank")
+
+
+# ---- channel spellings --------------------------------------------------------------------
+
+# Full-width forms U+FF01..U+FF5E fold to ASCII U+0021..U+007E (a fixed offset).
+_FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+_ASCII = "".join(chr(c) for c in range(0x21, 0x7F))
+# Zero-width space, non-joiner, joiner and byte-order mark (Java regex escapes).
+_ZERO_WIDTH = r"[\u200B\u200C\u200D\uFEFF]"
+# White space at either end, the ideographic space included.
+_OUTER_SPACE = r"^[\s\u3000]+|[\s\u3000]+$"
+
+
+def canonical_channel(channel: Column) -> Column:
+    """A channel name folded for comparison: full-width letters to ASCII,
+    zero-width characters removed, outer white space trimmed, upper case."""
+    folded = F.translate(channel, _FULL_WIDTH, _ASCII)
+    folded = F.regexp_replace(folded, _ZERO_WIDTH, "")
+    folded = F.regexp_replace(folded, _OUTER_SPACE, "")
+    return F.upper(folded)
+
+
+def channel_spelling_variants(events: DataFrame, configs: DataFrame) -> DataFrame:
+    """Channel texts that fold to the same name as another text, with their
+    event and rule-version counts; a misspelt channel never meets its rule."""
+    ev = events.groupBy("channel").agg(F.count("*").alias("events"))
+    cfg = configs.groupBy("channel").agg(F.count("*").alias("rule_versions"))
+    both = ev.join(cfg, "channel", "full").select(
+        "channel",
+        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+        F.coalesce("rule_versions", F.lit(0)).cast("long").alias("rule_versions"),
+        canonical_channel(F.col("channel")).alias("canonical"),
+    )
+    w = Window.partitionBy("canonical")
+    return both.withColumn("_variants", F.count("*").over(w)).filter(F.col("_variants") > 1).select(
+        "canonical", "channel", "events", "rule_versions"
+    )
