@@ -146,4 +146,60 @@ alerts AS (
                lambda x: x.v > 0)) AS event_type_counts,
            adds, purchases, removes, views
     FROM judged WHERE alert
+),
+al_msg AS (
+    SELECT DISTINCT seq, timezone('UTC', arrival_ts) AS arrival_ts, value FROM alert_messages
+),
+al_json AS (
+    SELECT *, coalesce(json_valid(value), false) AND regexp_matches(value, '^[ \t\r\n]*\{') AS is_obj FROM al_msg
+),
+al_fields AS (
+    SELECT seq, arrival_ts, value, is_obj,
+           CASE WHEN is_obj THEN json_extract(value, '$.userId') END AS j_user,
+           CASE WHEN is_obj THEN json_extract(value, '$.channel') END AS j_channel,
+           CASE WHEN is_obj THEN json_extract(value, '$.purchasePathLength') END AS j_len,
+           CASE WHEN is_obj THEN json_extract(value, '$.eventTypeCounts') END AS j_counts
+    FROM al_json
+),
+al_typed AS (
+    SELECT seq, arrival_ts, value, j_counts,
+           CASE WHEN json_type(j_user) = 'VARCHAR' THEN json_extract_string(j_user, '$') END AS user_id,
+           CASE WHEN json_type(j_channel) = 'VARCHAR' THEN json_extract_string(j_channel, '$') END AS channel,
+           CASE WHEN json_type(j_len) IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(j_len) = 'VARCHAR' AND regexp_full_match(json_extract_string(j_len, '$'), '[0-9]+'))
+                THEN TRY_CAST(json_extract_string(j_len, '$') AS INTEGER) END AS purchase_path_length,
+           CASE WHEN json_type(j_counts) = 'OBJECT' THEN json_keys(j_counts) END AS count_keys
+    FROM al_fields
+),
+al_decoded AS (
+    SELECT seq, arrival_ts, value, user_id, channel, purchase_path_length,
+           map_from_entries(list_transform(count_keys, lambda k: {'k': k,
+               'v': TRY_CAST(CAST(json_extract(j_counts, '$."' || k || '"') AS VARCHAR) AS INTEGER)})) AS event_type_counts
+    FROM al_typed
+    WHERE user_id IS NOT NULL AND channel IS NOT NULL AND purchase_path_length IS NOT NULL
+      AND count_keys IS NOT NULL
+      AND coalesce(list_bool_and(list_transform(count_keys, lambda k:
+              json_type(j_counts, '$."' || k || '"') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(CAST(json_extract(j_counts, '$."' || k || '"') AS VARCHAR) AS INTEGER) IS NOT NULL)), true)
+),
+al_grouped AS (
+    SELECT *, sum(CASE WHEN gap_us IS NOT NULL AND gap_us <= 60000000 THEN 0 ELSE 1 END) OVER (
+               PARTITION BY value ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+    FROM (SELECT *, epoch_us(arrival_ts) - epoch_us(lag(arrival_ts) OVER (PARTITION BY value ORDER BY arrival_ts, seq)) AS gap_us
+          FROM al_decoded)
+),
+al_clean AS (
+    SELECT min(seq) AS seq, min(arrival_ts) AS arrival_ts, any_value(user_id) AS user_id, any_value(channel) AS channel,
+           any_value(purchase_path_length) AS purchase_path_length, any_value(event_type_counts) AS raw_counts,
+           CAST(count(*) AS INTEGER) AS copies
+    FROM al_grouped GROUP BY value, grp
+),
+alert_rows AS (
+    SELECT seq, arrival_ts, user_id, channel, purchase_path_length,
+           map_from_entries(list_filter(map_entries(raw_counts), lambda e: e.value <> 0)) AS event_type_counts,
+           copies,
+           purchase_path_length = coalesce(list_sum(map_values(raw_counts)), 0)
+           AND coalesce(list_sum(list_transform(list_filter(map_entries(raw_counts), lambda e: e.key = 'PURCHASE'),
+                                               lambda e: e.value)) = 1, false) AS consistent
+    FROM al_clean
 )
