@@ -307,6 +307,23 @@ def merge_increment(
     return untouched.unionByName(updated), alerts
 
 
+def _snapshot_days(spark: SparkSession, state_root: str) -> list[dt.date]:
+    """Dates of the state snapshots already written below ``state_root``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    days = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("after=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            days.append(dt.date.fromisoformat(name[len("after="):]))
+    return sorted(days)
+
+
 def run_daily_merge(
     spark: SparkSession,
     event_messages: DataFrame,
@@ -319,7 +336,7 @@ def run_daily_merge(
     """Process event messages one UTC arrival day at a time, in date order.
 
     The state after each day is a snapshot ``{state_root}/after=YYYY-MM-DD``
-    built from the previous snapshot, and the day's alerts replace the
+    built from the latest earlier snapshot, and the day's alerts replace the
     ``arrival_day`` partition of the alerts table, so rerunning a day gives
     the same snapshot and the same alerts.  Returns the last snapshot path.
     """
@@ -332,7 +349,8 @@ def run_daily_merge(
         days = sorted(r[0] for r in rows.select("_day").distinct().collect())
     versions = config_versions(parse.parse_configs(config_messages))
     version_rows = versions.count()
-    previous = None
+    earlier = [d for d in _snapshot_days(spark, state_root) if days and d < days[0]]
+    previous = f"{state_root}/after={earlier[-1].isoformat()}" if earlier else None
     snapshot = None
     for day in days:
         state = (
