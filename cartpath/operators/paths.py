@@ -70,8 +70,15 @@ def _is(event_type: str) -> Column:
     return (F.col("event_type") == event_type).cast("int")
 
 
-def _hot_keys(events: DataFrame, policy: SkewPolicy, total_rows: int) -> DataFrame:
-    """Hot keys with their slice width; at most ``max_split_keys`` rows."""
+HOT_KEY_SCHEMA = "user_id string, channel string, _t0 long, _width long, _slices long"
+
+
+def _hot_keys(events: DataFrame, policy: SkewPolicy, total_rows: int) -> DataFrame | None:
+    """Hot keys with their slice width, or None when no key is hot.
+
+    At most ``max_split_keys`` keys can pass the threshold, so the table is
+    collected once and reused by every branch that needs it.
+    """
     threshold = policy.hot_threshold(total_rows)
     per_slice = policy.rows_per_slice(total_rows)
     us = F.unix_micros("arrival_ts")
@@ -81,7 +88,10 @@ def _hot_keys(events: DataFrame, policy: SkewPolicy, total_rows: int) -> DataFra
     hot = stats.filter(F.col("_n") > threshold)
     n_slices = F.ceil(F.col("_n") / F.lit(per_slice)).cast("long")
     width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_slices)).cast("long")
-    return hot.select(*KEYS, "_t0", width.alias("_width"), n_slices.alias("_slices"))
+    rows = hot.select(*KEYS, "_t0", width.alias("_width"), n_slices.alias("_slices")).collect()
+    if not rows:
+        return None
+    return events.sparkSession.createDataFrame(rows, HOT_KEY_SCHEMA)
 
 
 def _slice_events(events: DataFrame, hot: DataFrame | None) -> DataFrame:

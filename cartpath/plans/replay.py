@@ -8,9 +8,9 @@ that needs paths shares one plan:
         -> as-of join with the broadcast rule changelog -> rule -> alerts
 
 The accepted rows keep only the columns the path jobs use.  When the input
-is large enough for hot keys to be split, those rows are checkpointed to
-the shared checkpoint folder first: splitting reads them more than once,
-and the raw JSON should be parsed only once.
+is large enough for hot keys to be split, those rows are first written as
+a Parquet table below the shared checkpoint folder: splitting reads them
+more than once, and the raw JSON should be parsed only once.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from cartpath.operators import parse
 from cartpath.operators.configs import config_versions
 from cartpath.operators.paths import DEFAULT_POLICY, SkewPolicy, segment, summarize_paths
 from cartpath.operators.rules import alerts_from_judged, judge_paths
-from cartpath.session import checkpoint_dir
+from cartpath.session import new_work_dir
 from cartpath.sources.topics import read_config_messages, read_event_messages, table_path
 
 PATH_EVENT_COLUMNS = ("seq", "arrival_ts", "user_id", "channel", "event_type", "event_time")
@@ -91,8 +91,12 @@ class PathJob:
         cols = PATH_EVENT_COLUMNS + (PAYLOAD_COLUMNS if self.with_payload else ())
         rows = self.classified_events.filter(F.col("reason").isNull()).select(*cols)
         if self.message_rows > self.policy.split_rows:
-            checkpoint_dir(self.spark)
-            rows = rows.checkpoint(eager=True)
+            # Splitting hot keys reads these rows more than once: land them as a
+            # compressed columnar table in the shared folder so that the raw
+            # JSON is parsed once and later reads prune columns.
+            path = new_work_dir(self.spark, "event-rows")
+            rows.write.parquet(path)
+            rows = self.spark.read.parquet(path)
         return rows
 
     @cached_property

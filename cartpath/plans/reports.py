@@ -120,13 +120,29 @@ def dedupe_replayed_messages(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def producer_resend_report(event_messages: DataFrame) -> DataFrame:
-    """Message texts held by two or more distinct log positions."""
-    positions = event_messages.filter(
-        F.col("value").isNotNull() & (F.col("value") != "")
-    ).dropDuplicates(["seq"])
+def producer_resend_report(event_messages: DataFrame, max_broadcast_rows: int = 200_000) -> DataFrame:
+    """Message texts held by two or more distinct log positions.
+
+    Texts are first grouped by a hash and length on narrow rows; only the
+    positions whose hash group has two or more members (resend candidates,
+    normally few) carry their full text into the exact, byte-for-byte
+    grouping.  The candidate set is broadcast when its count allows, so the
+    full message texts are never shuffled as a whole.
+    """
+    present = event_messages.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+    keyed = present.select(
+        "seq", "arrival_ts", "value",
+        F.xxhash64("value").alias("_h"), F.length("value").alias("_len"),
+    )
+    positions = keyed.select("seq", "_h", "_len").dropDuplicates(["seq"])
+    candidates = (
+        positions.groupBy("_h", "_len").agg(F.count("*").alias("_n")).filter(F.col("_n") >= 2).select("_h", "_len")
+    )
+    small = candidates.count() <= max_broadcast_rows
+    chosen = F.broadcast(candidates) if small else candidates
+    texts = keyed.join(chosen, ["_h", "_len"], "left_semi").dropDuplicates(["seq"])
     return (
-        positions.groupBy("value")
+        texts.groupBy("value")
         .agg(
             F.min("seq").alias("first_seq"),
             F.count("*").cast("int").alias("copies"),
