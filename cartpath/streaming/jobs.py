@@ -345,3 +345,31 @@ def read_open_path_state(spark: SparkSession, checkpoint: str) -> DataFrame:
         F.col("key.channel").alias("channel"),
         *[F.col(f"{v}.{c}").alias(c) for c in ("next_path_id", "open_length", "open_view", "open_add", "open_remove")],
     )
+
+
+# ---- caller logic per micro-batch ------------------------------------------------------------
+
+
+def start_rule_apply_stream(
+    event_stream: DataFrame,
+    layout: StreamLayout,
+    fn,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    horizon: str = DEFAULT_REPLAY_HORIZON,
+) -> StreamingQuery:
+    """Run the caller's ``fn(events_with_rule) -> DataFrame`` on every
+    micro-batch of accepted events, with the rule version in force at each
+    event's arrival attached (read from the changelog as it is then).  The
+    result of each batch replaces that batch's partition of ``out_path``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = current_versions(spark, layout.config_changelog)
+        events = batch.select(*parse.PARSED_EVENT_COLUMNS)
+        _overwrite_batch(fn(attach_config(events, versions, "arrival_ts")), out_path, batch_id)
+
+    writer = accepted_stream(event_stream, horizon).writeStream.foreachBatch(write)
+    return _run(writer, checkpoint, available_now)

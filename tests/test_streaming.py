@@ -94,3 +94,26 @@ def test_open_path_state_is_readable_from_checkpoint(spark, scratch_dir):
     state = {r["user_id"]: r for r in S.read_open_path_state(spark, ckpt).collect()}
     assert (state["a"]["next_path_id"], state["a"]["open_length"], state["a"]["open_add"]) == (1, 1, 1)
     assert (state["b"]["next_path_id"], state["b"]["open_view"]) == (0, 1)
+
+
+def test_caller_logic_runs_per_micro_batch(spark, scratch_dir):
+    t = Topics()
+    t.config(0, 2)
+    t.views(2, user="a")
+    t.purchase(user="a")
+    t.views(1, user="b", channel="KIOSK")
+    layout = S.StreamLayout(f"{scratch_dir}/out")
+    write_slice(spark, t.configs, CONFIG_MESSAGE_SCHEMA, f"{scratch_dir}/in/configs", 0)
+    S.start_config_source(
+        read_topic_stream(spark, f"{scratch_dir}/in/configs/slice-*", CONFIG_MESSAGE_SCHEMA, 1), layout
+    ).awaitTermination()
+    write_slice(spark, t.events, EVENT_MESSAGE_SCHEMA, f"{scratch_dir}/in/events", 0)
+    S.start_rule_apply_stream(
+        read_topic_stream(spark, f"{scratch_dir}/in/events/slice-*", EVENT_MESSAGE_SCHEMA, 1),
+        layout,
+        lambda df: df.withColumn("unruled", F.col("config_seq").isNull()).select("seq", "channel", "unruled"),
+        f"{scratch_dir}/out/flags",
+        f"{scratch_dir}/out/_checkpoints/flags",
+    ).awaitTermination()
+    got = {r["seq"]: r["unruled"] for r in spark.read.parquet(f"{scratch_dir}/out/flags").collect()}
+    assert sum(got.values()) == 1 and len(got) == 4
