@@ -120,6 +120,9 @@ def _slice_carries(sliced: DataFrame, hot: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_p"), F.min("arrival_ts").alias("_first_close"))
     )
     w = Window.partitionBy(*KEYS).orderBy("slice")
+    # Running frames only (a frame reaching to the partition's end would be
+    # recomputed row by row): later slices are read in descending order.
+    w_later = Window.partitionBy(*KEYS).orderBy(F.col("slice").desc())
     carried = all_slices.join(purchases, [*KEYS, "slice"], "left").select(
         *KEYS,
         "slice",
@@ -127,7 +130,7 @@ def _slice_carries(sliced: DataFrame, hot: DataFrame) -> DataFrame:
             F.sum(F.coalesce("_p", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
-        F.min("_first_close").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_next_close"),
+        F.min("_first_close").over(w_later.rowsBetween(Window.unboundedPreceding, -1)).alias("_next_close"),
     )
     return carried
 
@@ -167,14 +170,18 @@ def segment(
     dedup = sliced.withColumn(
         "_replay", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False))
     ).filter(~F.col("_replay"))
-    local = dedup.select(
+    counted = dedup.select(
         *sliced.columns,
         F.coalesce(
             F.sum(is_purchase).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_local"),
-        F.min(F.when(is_purchase == 1, F.col("arrival_ts"))).over(
-            w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        ).alias("_local_close"),
+    )
+    # The purchase closing an event's path within its slice: one aggregate
+    # per (key, slice, local path) over the whole window partition, which
+    # Spark computes once per partition rather than once per row.
+    w_path = Window.partitionBy(*KEYS, "slice", "_local")
+    local = counted.withColumn(
+        "_local_close", F.max(F.when(is_purchase == 1, F.col("arrival_ts"))).over(w_path)
     )
     if hot is None:
         return local.select(
