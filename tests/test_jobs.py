@@ -117,3 +117,14 @@ def test_keyed_rule_apply_runs_pandas_logic(spark):
         job.events, job.versions, ["user_id"], pandas_fn=longest_run, schema="user_id string, longest_view_run long"
     ).collect()
     assert {r["user_id"]: r["longest_view_run"] for r in got} == {"a": 3, "b": 3, "c": 3}
+
+
+def test_command_line_runner(spark, scratch_dir):
+    from cartpath.__main__ import main
+
+    events, configs = small_topics().frames(spark)
+    events.write.parquet(f"{scratch_dir}/events")
+    configs.write.parquet(f"{scratch_dir}/configs")
+    main(["--events", f"{scratch_dir}/events", "--configs", f"{scratch_dir}/configs",
+          "--output", f"{scratch_dir}/out", "--default-rule", "0,4"])
+    assert rows(spark.read.parquet(f"{scratch_dir}/out/alerts")) == rows(PathJob(events, configs).alerts)
