@@ -147,12 +147,20 @@ def alert_volume_forecast(alerts: DataFrame) -> DataFrame:
     )
 
 
-def bot_users(events: DataFrame, peak_per_minute: int = 30, quantile: float = 0.999) -> DataFrame:
-    """Users with an extreme event rate who almost never purchase.
-
-    A user is flagged when their events exceed the ``quantile`` of events per
-    user and fewer than 1 in 1,000 of them are purchases, or when they send
-    ``peak_per_minute`` or more events within one minute.
+def bot_users(
+    events: DataFrame,
+    rate_factor: float = 20.0,
+    purchase_share_factor: float = 0.25,
+    peak_per_minute: int = 30,
+) -> DataFrame:
+    """Users whose behaviour looks automated.
+
+    A user is flagged when they send at least ``rate_factor`` times the
+    median user's events while their share of purchases among their events
+    is below ``purchase_share_factor`` times the share over all users, or
+    when they send ``peak_per_minute`` or more events within one minute.
+    The median and the overall share come from one aggregate over the
+    per-user table.
     """
     minute = F.floor(F.unix_seconds("arrival_ts") / 60)
     per_minute = events.groupBy("user_id", minute.alias("_m")).agg(
@@ -164,10 +172,14 @@ def bot_users(events: DataFrame, peak_per_minute: int = 30, quantile: float = 0.
         F.count("*").cast("long").alias("active_minutes"),
         F.max("_n").cast("long").alias("peak_events_per_minute"),
     )
-    cut = per_user.agg(F.percentile_approx("events", quantile, 10_000)).first()[0] or 0
-    flagged = ((F.col("events") > F.lit(cut)) & (F.col("purchases") * 1000 < F.col("events"))) | (
-        F.col("peak_events_per_minute") >= peak_per_minute
-    )
+    stats = per_user.agg(
+        F.percentile_approx("events", 0.5, 10_000).alias("median"),
+        (F.sum("purchases") / F.sum("events")).alias("share"),
+    ).first()
+    median, share = (stats["median"] or 0), (stats["share"] or 0.0)
+    heavy = F.col("events") >= F.lit(rate_factor * max(median, 1))
+    rarely_buys = F.col("purchases") < F.lit(purchase_share_factor * share) * F.col("events")
+    flagged = (heavy & rarely_buys) | (F.col("peak_events_per_minute") >= peak_per_minute)
     return per_user.filter(flagged).withColumn(
         "events_per_active_minute", F.col("events") / F.col("active_minutes")
     )

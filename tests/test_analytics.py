@@ -202,3 +202,20 @@ def test_collected_and_sorted_paths_laws(spark, folder):
         assert times == sorted(times)
         other = by_key[(r["user_id"], r["channel"], r["path_id"])]
         assert sorted(e["seq"] for e in r["events"]) == sorted(e["seq"] for e in other["events"])
+
+
+def test_bot_detection_flags_the_automated_user(spark):
+    from cartpath.plans import models
+    from tests.messages import Topics
+
+    t = Topics()
+    for u in range(30):
+        t.views(3, user=f"shopper{u}")
+        t.purchase(user=f"shopper{u}")
+    for _ in range(200):  # made-up automated traffic, no purchase
+        t.event("VIEW_PRODUCT", user="bot", same_instant=True)
+    events, _ = t.frames(spark)
+    from cartpath.operators.parse import parse_events
+
+    got = [r["user_id"] for r in models.bot_users(parse_events(events)).collect()]
+    assert got == ["bot"]
