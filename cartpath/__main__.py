@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from cartpath.operators.rules import Rule
 from cartpath.plans.ingest import run_alert_job
-from cartpath.session import apply_recommended_conf
+from cartpath.session import apply_recommended_conf, input_size
 from cartpath.sources.topics import read_config_messages, read_event_messages
 
 
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
         history, max_len = (int(x) for x in args.default_rule.split(","))
         default = Rule(history, max_len)
     spark = SparkSession.builder.appName("cartpath-alerts").getOrCreate()
-    apply_recommended_conf(spark)
+    apply_recommended_conf(spark, input_bytes=input_size(spark, args.events))
     result = run_alert_job(
         spark,
         read_event_messages(spark, args.events),

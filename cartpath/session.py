@@ -15,10 +15,37 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Settings the jobs are designed for: adaptive execution and UTC dates."""
+ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_INITIAL_PARTITIONS = 100_000
+
+
+def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Settings the jobs are designed for: adaptive execution and UTC dates.
+
+    With ``input_bytes`` (see ``input_size``), the initial shuffle partition
+    count is sized so that a partition of the raw input is about 128 MiB;
+    adaptive execution then coalesces the much narrower shuffled rows
+    towards the same advisory size, so partitions fit executor memory at any
+    scale without hand tuning.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if input_bytes:
+        parts = max(spark.sparkContext.defaultParallelism, -(-input_bytes // ADVISORY_PARTITION_BYTES))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(min(parts, MAX_INITIAL_PARTITIONS)))
+        spark.conf.set("spark.sql.shuffle.partitions", str(min(parts, MAX_INITIAL_PARTITIONS)))
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
+
+
+def input_size(spark: SparkSession, *paths: str) -> int:
+    """Total bytes below ``paths`` on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return total
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
