@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartpath import catalog
-from cartpath.plans import analytics
 from cartpath.plans.replay import PathJob
 
 

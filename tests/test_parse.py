@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartpath.operators import parse
 from cartpath.sources.topics import CONFIG_MESSAGE_SCHEMA, EVENT_MESSAGE_SCHEMA
