@@ -79,11 +79,11 @@ def run_alert_job(
     """
     job = PathJob(event_messages, config_messages, policy)
     if strict:
-        parse.check_strict(job.classified_events, "event")
+        parse.check_strict(job.classified_narrow, "event")
         parse.check_strict(job.classified_configs, "config")
     judged = job.judged if default_rule is None else with_default_rule(job.judged, default_rule)
     alerts = alerts_from_judged(judged).select(*ALERT_COLUMNS)
-    quarantine = parse.rejected_messages(job.classified_events, "event").unionByName(
+    quarantine = job.rejected_events.unionByName(
         parse.rejected_messages(job.classified_configs, "config")
     )
     result = AlertJobResult(f"{output_path}/alerts", f"{output_path}/quarantine")

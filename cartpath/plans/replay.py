@@ -7,10 +7,11 @@ that needs paths shares one plan:
         -> segment (one shuffle on user, channel, slice) -> per-path counts
         -> as-of join with the broadcast rule changelog -> rule -> alerts
 
-The accepted rows keep only the columns the path jobs use.  When the input
-is large enough for hot keys to be split, those rows are first written as
-a Parquet table below the shared checkpoint folder: splitting reads them
-more than once, and the raw JSON should be parsed only once.
+The classified rows keep only the columns the path jobs and the quarantine
+use.  When the input is large enough for hot keys to be split, they are
+first written as a Parquet table below the shared checkpoint folder:
+splitting and the quarantine read them more than once, and the raw JSON
+should be parsed only once.
 """
 
 from __future__ import annotations
@@ -85,19 +86,37 @@ class PathJob:
     def classified_configs(self) -> DataFrame:
         return parse.classify_config_messages(self.config_messages)
 
+    @cached_property
+    def classified_narrow(self) -> DataFrame:
+        """Every event message once parsed: the path columns, ``reason``, and
+        the message text kept only for rejected messages (for the quarantine).
+
+        On large inputs this is landed as a compressed columnar table in the
+        shared folder, so that the raw JSON is parsed once even though the
+        path jobs (hot-key statistics, slices) and the quarantine all read it.
+        """
+        cols = PATH_EVENT_COLUMNS + (PAYLOAD_COLUMNS if self.with_payload else ())
+        narrow = self.classified_events.select(
+            *cols,
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        )
+        if self.message_rows > self.policy.split_rows:
+            path = new_work_dir(self.spark, "classified-events")
+            narrow.write.parquet(path)
+            narrow = self.spark.read.parquet(path)
+        return narrow
+
     @cached_property
     def event_rows(self) -> DataFrame:
         """Accepted events, narrow, replays still present."""
         cols = PATH_EVENT_COLUMNS + (PAYLOAD_COLUMNS if self.with_payload else ())
-        rows = self.classified_events.filter(F.col("reason").isNull()).select(*cols)
-        if self.message_rows > self.policy.split_rows:
-            # Splitting hot keys reads these rows more than once: land them as a
-            # compressed columnar table in the shared folder so that the raw
-            # JSON is parsed once and later reads prune columns.
-            path = new_work_dir(self.spark, "event-rows")
-            rows.write.parquet(path)
-            rows = self.spark.read.parquet(path)
-        return rows
+        return self.classified_narrow.filter(F.col("reason").isNull()).select(*cols)
+
+    @cached_property
+    def rejected_events(self) -> DataFrame:
+        """Quarantine rows of the event topic, once per log position."""
+        return parse.rejected_messages(self.classified_narrow, "event")
 
     @cached_property
     def events(self) -> DataFrame:

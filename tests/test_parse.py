@@ -9,7 +9,6 @@ from cartpath.operators import parse
 from cartpath.sources.topics import CONFIG_MESSAGE_SCHEMA, EVENT_MESSAGE_SCHEMA
 from tests.messages import at, event_json
 
-UTC = dt.timezone.utc
 
 # Made-up messages, several deliberately broken.
 EVENT_CASES = [
