@@ -17,7 +17,7 @@ step = st.one_of(
 
 
 def sequential_alerts(steps):
-    """Walk the messages in arrival order, as the original streaming job does."""
+    """Walk the messages one at a time in arrival order, keeping per-key state."""
     rules, open_paths, next_id, out = {}, {}, {}, []
     for s in steps:
         if s[0] == "config":
