@@ -242,8 +242,8 @@ def backfill_alerts(
 # ---- daily incremental state ---------------------------------------------------------------
 
 
-def _day_paths(day_rows: DataFrame, policy: SkewPolicy) -> DataFrame:
-    return summarize_paths(segment(day_rows, policy, total_rows=policy.split_rows + 1))
+def _day_paths(day_rows: DataFrame, policy: SkewPolicy, day_count: int | None) -> DataFrame:
+    return summarize_paths(segment(day_rows, policy, total_rows=day_count))
 
 
 def merge_increment(
@@ -252,6 +252,7 @@ def merge_increment(
     versions: DataFrame,
     version_rows: int,
     policy: SkewPolicy = DEFAULT_POLICY,
+    day_count: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge one increment of accepted event rows into the per-key state.
 
@@ -260,7 +261,7 @@ def merge_increment(
     key's open path, so its counts add the state's open counts and its
     number is offset by the state's ``next_path_id``.
     """
-    local = _day_paths(day_rows, policy)
+    local = _day_paths(day_rows, policy, day_count)
     prior = state.select(
         *[F.col(c).alias(f"_s_{c}") if c not in ("user_id", "channel") else F.col(c) for c in state.columns]
     )
@@ -345,8 +346,10 @@ def run_daily_merge(
     ).withColumn("_day", utc_date("arrival_ts"))
     if spark.sparkContext.getCheckpointDir():
         rows = rows.checkpoint(eager=True)
+    # One small aggregate gives every day's size, which decides hot-key splitting.
+    counts = {r["_day"]: r["n"] for r in rows.groupBy("_day").agg(F.count("*").alias("n")).collect()}
     if days is None:
-        days = sorted(r[0] for r in rows.select("_day").distinct().collect())
+        days = sorted(counts)
     versions = config_versions(parse.parse_configs(config_messages))
     version_rows = versions.count()
     earlier = [d for d in _snapshot_days(spark, state_root) if days and d < days[0]]
@@ -359,7 +362,9 @@ def run_daily_merge(
             else spark.createDataFrame([], STATE_SCHEMA)
         )
         day_rows = rows.filter(F.col("_day") == F.lit(day)).drop("_day")
-        new_state, alerts = merge_increment(state, day_rows, versions, version_rows, policy)
+        new_state, alerts = merge_increment(
+            state, day_rows, versions, version_rows, policy, day_count=counts.get(day, 0)
+        )
         snapshot = f"{state_root}/after={day.isoformat()}"
         new_state.write.mode("overwrite").parquet(snapshot)
         _overwrite(alerts.withColumn("arrival_day", F.lit(day)), alerts_path, "arrival_day")
