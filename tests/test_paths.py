@@ -225,3 +225,15 @@ def test_split_hot_keys_give_same_paths(spark, split_rows):
     assert sorted(out_of_order_events(split.segmented).collect()) == sorted(
         out_of_order_events(plain.segmented).collect()
     )
+
+
+def test_split_on_shared_tables_matches_unsplit(spark, data_dir):
+    import os
+
+    folder = os.path.join(data_dir, "sf0.01")
+    plain = PathJob.from_folder(spark, folder, policy=SkewPolicy(split_rows=10**9))
+    split = PathJob.from_folder(spark, folder, policy=SkewPolicy(split_rows=400, max_split_keys=50, max_slices=400))
+    assert split.segmented.filter(F.col("split_key")).limit(1).count() == 1
+    cols = ["seq", "user_id", "channel", "path_id", "closed_at"]
+    assert sorted(split.segmented.select(*cols).collect()) == sorted(plain.segmented.select(*cols).collect())
+    assert sorted(split.alerts.collect()) == sorted(plain.alerts.collect())
