@@ -68,10 +68,12 @@ def _events_with_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_path_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per closed purchase path longer than the threshold of the rule in force when its purchase arrived."""
     return _job(spark, folder).alerts
 
 
 def alerts_backfill_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute the alerts closed in [2026-03-10, 2026-03-17) over the full history and replace only that range of an alerts table."""
     work = new_work_dir(spark, "backfill")
     alerts = _job(spark, folder).alerts
     table = f"{work}/alerts"
@@ -88,6 +90,7 @@ def alerts_backfill_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_path_state_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each UTC day of messages into a per user and channel state table (next path number, open path counts) and append that day's alerts."""
     work = new_work_dir(spark, "daily-merge")
     last = ingest.run_daily_merge(
         spark, _events(spark, folder), _configs(spark, folder), f"{work}/state", f"{work}/alerts"
@@ -99,12 +102,14 @@ def open_path_state_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land accepted event messages as a typed table (payload, epoch time, late flag) plus a quarantine, partitioned by arrival day."""
     work = new_work_dir(spark, "event-ingest")
     ingest.ingest_events(_events(spark, folder), f"{work}/events", f"{work}/quarantine")
     return spark.read.parquet(f"{work}/events").select(*ingest.EVENT_TABLE_COLUMNS)
 
 
 def config_changelog_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Append accepted rule versions to a changelog (re-reading adds nothing) and read it back with validity intervals and the mute flag."""
     work = new_work_dir(spark, "config-changelog")
     for _ in range(2):  # a second read of the same messages adds nothing
         ingest.ingest_config_changelog(_configs(spark, folder), f"{work}/changelog", f"{work}/quarantine")
@@ -115,12 +120,14 @@ def config_changelog_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean a retained alert topic: decode, drop replays and quick resends, count copies and flag inconsistent alerts."""
     work = new_work_dir(spark, "alert-ingest")
     ingest.ingest_alert_topic(_alert_topic(spark, folder), f"{work}/alerts", f"{work}/quarantine")
     return spark.read.parquet(f"{work}/alerts")
 
 
 def alert_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish alerts as keyed JSON messages per batch; a retried batch replaces its own output."""
     work = new_work_dir(spark, "publish")
     alerts = _job(spark, folder).alerts
     for _ in range(2):  # a retried batch replaces its own output
@@ -129,14 +136,17 @@ def alert_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The published alert messages as (key, text) pairs."""
     return alert_publish(spark, folder).select("msg_key", "value")
 
 
 def event_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The event topic with one row per log position, unparsed."""
     return distinct_positions(_events(spark, folder))
 
 
 def config_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Append raw rule messages to a changelog folder once per log position and read it back."""
     work = new_work_dir(spark, "config-source")
     for _ in range(2):  # restarting the reader adds nothing
         ingest.append_config_messages(_configs(spark, folder), f"{work}/changelog")
@@ -147,30 +157,37 @@ def config_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events: one row per accepted log position."""
     return _typed_events(spark, folder)
 
 
 def parse_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rule versions: one row per accepted log position."""
     return parse.parse_configs(_configs(spark, folder))
 
 
 def validate_event_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed event messages whose type is one of the four known ones."""
     return parse.validate_event_types(_events(spark, folder))
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected event and rule message once, with the first rule it breaks."""
     return parse.rejected_records(_events(spark, folder), _configs(spark, folder))
 
 
 def purchase_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted events that close a purchase path."""
     return parse.purchase_events(_typed_events(spark, folder))
 
 
 def extract_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Event time of every accepted event as a timestamp and epoch milliseconds."""
     return parse.extract_event_time(_events(spark, folder))
 
 
 def extract_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Product, price and amount of every accepted event, money exact."""
     return parse.extract_payload(_events(spark, folder))
 
 
@@ -178,44 +195,54 @@ def extract_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted event with its path number and the arrival of the purchase closing its path."""
     return _job(spark, folder).segmented.select("seq", "user_id", "channel", "path_id", "closed_at")
 
 
 def collect_path_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each path, open or closed, with its events in arrival order."""
     return paths.collect_path_events(_job(spark, folder).segmented)
 
 
 def path_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Each closed path with its number of events."""
     return paths.path_length(_job(spark, folder).paths)
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each closed path with the count of every event type present."""
     return paths.event_type_counts(_job(spark, folder).paths)
 
 
 def sort_path_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each closed path's events in event-time order."""
     return paths.sort_path_events(_job(spark, folder).segmented)
 
 
 def keyed_open_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user and channel's unfinished path since its last purchase."""
     return paths.keyed_open_paths(_job(spark, folder).paths)
 
 
 def long_path_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerting paths with the rule version that decided them."""
     return rules.long_path_rule(_job(spark, folder).judged)
 
 
 def project_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts reduced to the four fields of an alert message."""
     return rules.project_results(_job(spark, folder).alerts)
 
 
 def closed_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """All closed paths with counts, timing, the rule in force and the verdict, written as a table."""
     work = new_work_dir(spark, "closed-paths")
     reports.closed_paths_table(_job(spark, folder).judged).write.mode("overwrite").parquet(work)
     return spark.read.parquet(work)
 
 
 def user_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and channel: events, purchases, alerts, open path length and activity span."""
     job = _job(spark, folder)
     all_paths = attach_config(job.paths, job.versions, "closed_at", version_rows=job.version_rows)
     verdict = rules.long_path(
@@ -228,15 +255,18 @@ def user_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_config_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The last rule version of each channel."""
     return latest_config(parse.parse_configs(_configs(spark, folder)))
 
 
 def config_asof_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted event with the rule version in force on its arrival."""
     job = _job(spark, folder)
     return config_asof_events(job.events, job.versions)
 
 
 def default_config_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts where paths with no rule in force are judged by a default rule (history 0, threshold 4)."""
     job = _job(spark, folder)
     judged = rules.with_default_rule(job.judged, DEFAULT_RULE)
     return judged.filter(F.col("alert")).select(
@@ -246,36 +276,44 @@ def default_config_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def config_changes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rule version beside the one it replaced."""
     return config_changes(parse.parse_configs(_configs(spark, folder)))
 
 
 def muted_config_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Muting rule versions with the purchases and long paths they silenced."""
     job = _job(spark, folder)
     return reports.muted_config_versions(job.judged, job.versions)
 
 
 def unconfigured_channel_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels whose purchases closed with no rule in force."""
     return reports.unconfigured_channel_paths(_job(spark, folder).judged)
 
 
 def config_version_alert_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule version: closed paths judged, alerts raised and their rate."""
     job = _job(spark, folder)
     return reports.config_version_alert_stats(job.judged, job.versions)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and threshold 0..30: closed paths longer than the threshold."""
     return analytics.threshold_sweep(_job(spark, folder).paths)
 
 
 def threshold_for_alert_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel, the smallest threshold keeping alerts within 10% of purchases."""
     return analytics.threshold_for_alert_budget(_job(spark, folder).paths)
 
 
 def keyed_rule_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Example of caller logic per user and channel with the rule in force: events, purchases and purchases while muted."""
     return rules_apply.example_keyed(_job(spark, folder))
 
 
 def unkeyed_rule_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Example of caller logic per event with the rule in force: events on channels with no rule."""
     return rules_apply.example_unkeyed(_job(spark, folder))
 
 
@@ -283,10 +321,12 @@ def unkeyed_rule_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert as its JSON message text."""
     return results.encode_results(_job(spark, folder).alerts)
 
 
 def decode_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert messages of a topic decoded into typed rows."""
     return results.decode_results(_alert_topic(spark, folder))
 
 
@@ -294,28 +334,34 @@ def decode_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bounded_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted event with the 24-hour watermark in force on its arrival."""
     return watermarks.bounded_watermark(_typed_events(spark, folder)).select(
         "seq", "arrival_ts", "event_time", "watermark"
     )
 
 
 def monotonic_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted event stamped with the running maximum event time and a watermark 3.5 s behind."""
     return watermarks.monotonic_timestamps(_typed_events(spark, folder))
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted events at or behind their 24-hour watermark; they still count in paths."""
     return watermarks.late_events(_typed_events(spark, folder))
 
 
 def late_events_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: events, late events and their share."""
     return reports.late_events_daily(watermarks.with_late_flag(_typed_events(spark, folder)))
 
 
 def event_time_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: how far event times trail arrival."""
     return reports.event_time_skew(_typed_events(spark, folder))
 
 
 def out_of_order_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and channel: events that arrived after an event with a later event time."""
     return paths.out_of_order_events(_job(spark, folder).segmented)
 
 
@@ -323,6 +369,7 @@ def out_of_order_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, day and outcome: accepted, replayed and rejected messages."""
     return reports.message_quality_daily(
         parse.classify_event_messages(_events(spark, folder)),
         parse.classify_config_messages(_configs(spark, folder)),
@@ -330,6 +377,7 @@ def message_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Log positions delivered more than once, per topic."""
     return reports.dedupe_replayed_messages(
         {
             "event": _events(spark, folder).select("seq"),
@@ -340,10 +388,12 @@ def dedupe_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def producer_resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Event message texts sent under two or more log positions."""
     return reports.producer_resend_report(_events(spark, folder))
 
 
 def alert_summary_by_channel_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: cleaned retained alerts, consistent ones and mean length."""
     return reports.alert_summary_by_channel_day(results.clean_alerts(_alert_topic(spark, folder)))
 
 
@@ -351,10 +401,12 @@ def alert_summary_by_channel_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: closed paths by length."""
     return reports.path_length_histogram(_job(spark, folder).paths)
 
 
 def alerts_daily_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: closed paths, alerts and alerted events, written with day replacement."""
     work = new_work_dir(spark, "alerts-daily")
     report = reports.alerts_daily_by_channel(_job(spark, folder).judged)
     for _ in range(2):  # recomputed days replace themselves
@@ -363,76 +415,93 @@ def alerts_daily_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: time from a path's first event to its purchase."""
     return reports.path_duration(_job(spark, folder).paths)
 
 
 def purchase_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between consecutive purchases of a user on a channel."""
     return reports.purchase_gap(_job(spark, folder).paths)
 
 
 def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: distinct users, viewers, cart adders and buyers."""
     return reports.conversion_funnel(parse.accepted_event_rows(_events(spark, folder)))
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    """Open paths with a cart add and no activity for 24 hours before the end of input."""
     job = _job(spark, folder)
     end = job.event_messages.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
     return reports.cart_abandonment(paths.open_only(job.paths), end)
 
 
 def revenue_daily_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: purchases, priced purchases and exact revenue."""
     purchases = _events_with_payload(spark, folder).filter(F.col("event_type") == PURCHASE)
     return reports.revenue_daily_by_channel(purchases)
 
 
 def path_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each closed path with the product, price and amount of its purchase."""
     job = _job(spark, folder, with_payload=True)
     return reports.path_revenue(paths.summarize_paths_with_payload(job.segmented))
 
 
 def product_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: views, adds, removes, purchases and revenue."""
     return reports.product_event_counts(_events_with_payload(spark, folder))
 
 
 def product_coview_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs viewed together in at least five closed paths."""
     return analytics.product_coview_pairs(_job(spark, folder, with_payload=True).segmented)
 
 
 def multi_channel_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users active on two or more channels."""
     return reports.multi_channel_users(_typed_events(spark, folder))
 
 
 def top_longest_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel, the ten longest closed paths."""
     return reports.top_longest_paths(_job(spark, folder).paths)
 
 
 def top_users_by_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty users with the most purchases."""
     return reports.top_users_by_purchases(parse.purchase_events(_typed_events(spark, folder)))
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: buyers, repeat buyers and their share."""
     return reports.repeat_purchase_rate(parse.purchase_events(_typed_events(spark, folder)))
 
 
 def first_vs_repeat_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: first paths against later paths."""
     return reports.first_vs_repeat_paths(_job(spark, folder).paths)
 
 
 def frequent_alert_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with three or more alerts across channels."""
     return reports.frequent_alert_users(_job(spark, folder).alerts)
 
 
 def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and hour of day: events, purchases and active days."""
     return reports.hourly_activity_profile(_typed_events(spark, folder))
 
 
 def channel_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel texts that fold to the same name, with their event and rule counts."""
     return reports.channel_spelling_variants(
         _typed_events(spark, folder), parse.parse_configs(_configs(spark, folder))
     )
 
 
 def sample_alerts_per_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to twenty alerts per channel drawn uniformly at random, reproducible by seed."""
     return reports.sample_alerts_per_channel(_job(spark, folder).alerts, n=20, seed=7)
 
 
@@ -440,50 +509,62 @@ def sample_alerts_per_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: events and an estimate of distinct users."""
     return analytics.approx_distinct_users_daily(_typed_events(spark, folder))
 
 
 def approx_path_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: estimated median, 90th and 99th percentile path length."""
     return analytics.approx_path_length_quantiles(_job(spark, folder).paths)
 
 
 def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users holding at least 1% of accepted events, with their counts."""
     return analytics.approx_heavy_users(_typed_events(spark, folder))
 
 
 def approx_event_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: estimated median and 99th percentile lag of event time behind arrival."""
     return analytics.approx_event_lag_quantiles(_typed_events(spark, folder))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least 0.5% of all views, with their counts."""
     return analytics.approx_top_products(_events_with_payload(spark, folder))
 
 
 def event_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: how often each event type follows another within a path."""
     return analytics.event_transition_matrix(paths.transitions(_job(spark, folder).segmented))
 
 
 def expected_steps_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and event type: expected further events until a purchase."""
     matrix = analytics.event_transition_matrix(paths.transitions(_job(spark, folder).segmented))
     return analytics.expected_steps_to_purchase(matrix)
 
 
 def path_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed paths grouped into five k-means profiles of their event mix."""
     return analytics.path_profile_clusters(_job(spark, folder).paths, k=5)
 
 
 def purchase_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Open paths scored by a logistic model of ending in a purchase."""
     return models.purchase_propensity(_job(spark, folder).paths)
 
 
 def next_event_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and context: probability of each next event type."""
     return models.next_event_model(_job(spark, folder).segmented)
 
 
 def alert_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: daily alerts forecast for the next week."""
     return models.alert_volume_forecast(_job(spark, folder).alerts)
 
 
 def bot_user_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with an extreme event rate and few purchases."""
     return models.bot_users(_typed_events(spark, folder))
 
