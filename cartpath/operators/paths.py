@@ -314,40 +314,66 @@ def sort_path_events(segmented: DataFrame) -> DataFrame:
     )
 
 
-def transitions(segmented: DataFrame) -> DataFrame:
-    """Consecutive event pairs within a path, as ``(channel, from_type, to_type)``.
-
-    Pairs are taken with ``lag`` inside each slice.  For split keys, the pair
-    across a slice border joins the last event of the previous non-empty
-    slice to the first of the next, from a table with one row per slice.
+def with_previous_events(segmented: DataFrame, depth: int = 2) -> DataFrame:
+    """Adds ``_prev{i}_type`` and ``_prev{i}_path`` (i = 1..depth): the type and
+    path of the i-th event before each event of the same user and channel.
+
+    Lags are taken inside each slice.  For split keys, the first ``depth``
+    events of a slice get theirs from a small table holding the first and
+    last ``depth`` events of every slice (bounded by the slice count), where
+    a lag over the whole key reaches across slice borders; that table is
+    broadcast back by ``seq``.
     """
     w = Window.partitionBy(*KEYS, "slice").orderBy(*ORDER)
-    inner = segmented.select(
-        "channel",
-        "path_id",
-        F.col("event_type").alias("to_type"),
-        F.lag("event_type").over(w).alias("from_type"),
-        F.lag("path_id").over(w).alias("_prev_path"),
-    ).filter(F.col("from_type").isNotNull() & (F.col("_prev_path") == F.col("path_id")))
-    ends = (
+    lags = []
+    for i in range(1, depth + 1):
+        lags += [
+            F.lag("event_type", i).over(w).alias(f"_prev{i}_type"),
+            F.lag("path_id", i).over(w).alias(f"_prev{i}_path"),
+        ]
+    local = segmented.select("*", *lags)
+    w_desc = Window.partitionBy(*KEYS, "slice").orderBy(*[F.col(c).desc() for c in ORDER])
+    edges = (
         segmented.filter(F.col("split_key"))
-        .groupBy(*KEYS, "slice")
-        .agg(
-            F.min_by(F.struct("event_type", "path_id"), F.struct(*ORDER)).alias("_first"),
-            F.max_by(F.struct("event_type", "path_id"), F.struct(*ORDER)).alias("_last"),
-        )
-    )
-    wk = Window.partitionBy(*KEYS).orderBy("slice")
-    border = ends.select(
-        "channel", "_first", F.lag("_last").over(wk).alias("_prev")
-    ).filter(F.col("_prev").isNotNull() & (F.col("_prev.path_id") == F.col("_first.path_id")))
-    return inner.select("channel", "from_type", "to_type").unionByName(
-        border.select(
-            "channel",
-            F.col("_prev.event_type").alias("from_type"),
-            F.col("_first.event_type").alias("to_type"),
+        .select(
+            *KEYS, "slice", *ORDER, "event_type", "path_id",
+            F.row_number().over(w).alias("_head"),
+            F.row_number().over(w_desc).alias("_tail"),
         )
+        .filter((F.col("_head") <= depth) | (F.col("_tail") <= depth))
     )
+    wk = Window.partitionBy(*KEYS).orderBy(*ORDER)
+    fixed = edges.select(
+        "seq",
+        "slice",
+        "_head",
+        *[
+            c
+            for i in range(1, depth + 1)
+            for c in (
+                F.lag("event_type", i).over(wk).alias(f"_fix{i}_type"),
+                F.lag("path_id", i).over(wk).alias(f"_fix{i}_path"),
+            )
+        ],
+    ).filter((F.col("_head") <= depth) & (F.col("slice") > 0)).drop("_head", "slice")
+    joined = local.join(F.broadcast(fixed), "seq", "left")
+    has_fix = F.col("_fix1_type").isNotNull() | F.col("_fix1_path").isNotNull()
+    out = joined
+    for i in range(1, depth + 1):
+        for part in ("type", "path"):
+            out = out.withColumn(
+                f"_prev{i}_{part}",
+                F.when(has_fix, F.col(f"_fix{i}_{part}")).otherwise(F.col(f"_prev{i}_{part}")),
+            )
+    return out.drop(*[f"_fix{i}_{part}" for i in range(1, depth + 1) for part in ("type", "path")])
+
+
+def transitions(segmented: DataFrame) -> DataFrame:
+    """Consecutive event pairs within a path, as ``(channel, from_type, to_type)``."""
+    prev = with_previous_events(segmented, depth=1)
+    return prev.filter(
+        F.col("_prev1_type").isNotNull() & (F.col("_prev1_path") == F.col("path_id"))
+    ).select("channel", F.col("_prev1_type").alias("from_type"), F.col("event_type").alias("to_type"))
 
 
 def summarize_paths_with_payload(segmented: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.constants import PURCHASE
-from cartpath.operators.paths import KEYS, ORDER, PATH_KEYS
+from cartpath.operators.paths import PATH_KEYS, with_previous_events
 from cartpath.plans.reports import utc_date
 
 START = "START"
@@ -68,27 +68,17 @@ def purchase_propensity(paths: DataFrame) -> DataFrame:
 
 
 def next_event_contexts(segmented: DataFrame) -> DataFrame:
-    """Each event after the first of its path, with the two events before it."""
-    w = Window.partitionBy(*KEYS, "slice").orderBy(*ORDER)
-    return (
-        segmented.select(
-            "channel",
-            "user_id",
-            F.col("event_type").alias("next_type"),
-            F.lag("event_type", 1).over(w).alias("current_type"),
-            F.lag("path_id", 1).over(w).alias("_p1"),
-            F.lag("event_type", 2).over(w).alias("_t2"),
-            F.lag("path_id", 2).over(w).alias("_p2"),
-            "path_id",
-        )
-        .filter(F.col("_p1") == F.col("path_id"))
-        .select(
-            "channel",
-            "user_id",
-            F.when(F.col("_p2") == F.col("path_id"), F.col("_t2")).otherwise(F.lit(START)).alias("prev_type"),
-            "current_type",
-            "next_type",
-        )
+    """Each event after the first of its path, with the two events before it
+    in the path (``START`` when there is only one)."""
+    prev = with_previous_events(segmented, depth=2)
+    return prev.filter(F.col("_prev1_path") == F.col("path_id")).select(
+        "channel",
+        "user_id",
+        F.when(F.col("_prev2_path") == F.col("path_id"), F.col("_prev2_type"))
+        .otherwise(F.lit(START))
+        .alias("prev_type"),
+        F.col("_prev1_type").alias("current_type"),
+        F.col("event_type").alias("next_type"),
     )
 
 
@@ -107,8 +97,6 @@ def next_event_model(segmented: DataFrame) -> DataFrame:
     """Per channel and context (previous two types within the path), the
     probability of each next event type; ``predicted`` marks the most likely.
 
-    Within-slice pairs only: a split key loses at most a pair per slice
-    border, which does not move the estimates.
     """
     return fit_next_event(next_event_contexts(segmented))
 

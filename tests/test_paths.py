@@ -237,3 +237,16 @@ def test_split_on_shared_tables_matches_unsplit(spark, data_dir):
     cols = ["seq", "user_id", "channel", "path_id", "closed_at"]
     assert sorted(split.segmented.select(*cols).collect()) == sorted(plain.segmented.select(*cols).collect())
     assert sorted(split.alerts.collect()) == sorted(plain.alerts.collect())
+
+
+@pytest.mark.parametrize("split_rows", [5, 60])
+def test_next_event_contexts_cross_slices_exactly(spark, split_rows):
+    from cartpath.plans.models import next_event_contexts
+
+    t = hot_topics()
+    events, configs = t.frames(spark)
+    plain = PathJob(events, configs, SkewPolicy(split_rows=10**9))
+    split = PathJob(events, configs, SkewPolicy(split_rows=split_rows, max_split_keys=3, max_slices=50))
+    assert sorted(next_event_contexts(split.segmented).collect()) == sorted(
+        next_event_contexts(plain.segmented).collect()
+    )
