@@ -32,6 +32,8 @@ def normalize(value):
         return value
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, normalize(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     return value
