@@ -67,7 +67,12 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def deduplicated(messages: DataFrame, horizon: str = DEFAULT_REPLAY_HORIZON) -> DataFrame:
     """One row per log position; replays within ``horizon`` of arrival time
-    are dropped, and older ones are behind the watermark and dropped too."""
+    are dropped, and older ones are behind the watermark and dropped too.
+
+    The watermark is on arrival time, so ``horizon`` must exceed how far the
+    slowest topic partition may lag the fastest one: a first delivery that
+    arrives later than that behind the others would count as late.
+    """
     return messages.withWatermark("arrival_ts", horizon).dropDuplicatesWithinWatermark(["seq"])
 
 
