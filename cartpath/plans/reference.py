@@ -25,6 +25,11 @@ def available() -> list[str]:
     )
 
 
+def with_shared(body: str) -> str:
+    """A query body preceded by the shared definitions it may refer to."""
+    return "WITH " + _read(SHARED).strip() + "\n" + body.strip() + "\n"
+
+
 def reference_sql(name: str) -> str:
     """Full DuckDB SQL for the named job: shared definitions, then its body."""
-    return "WITH " + _read(SHARED).strip() + "\n" + _read(name).strip() + "\n"
+    return with_shared(_read(name))
