@@ -18,8 +18,9 @@ from cartpath.constants import MAX_EVENT_TIME_MS
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-# A JSON object starts with "{" after optional JSON white space.
+# A JSON object starts with "{" and ends with "}", give or take JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+_OBJECT_END = r"\}[ \t\r\n]*$"
 _DIGITS = r"^[0-9]+$"
 _SIGNED_DIGITS = r"^-?[0-9]+$"
 _EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -33,8 +34,16 @@ def parse_message(value: Column) -> Column:
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the text parsed and its top-level value is an object."""
-    return parsed.isNotNull() & F.regexp_like(value, F.lit(_OBJECT_START))
+    """True when the text parsed and its top-level value is an object.
+
+    The parser stops after the first complete value, so text trailing an
+    object (``{"a":1} xyz``) is caught by requiring the closing brace last.
+    """
+    return (
+        parsed.isNotNull()
+        & F.regexp_like(value, F.lit(_OBJECT_START))
+        & F.regexp_like(value, F.lit(_OBJECT_END))
+    )
 
 
 def field(parsed: Column, path: str) -> Column:

@@ -22,6 +22,8 @@ EVENT_CASES = [
     ("empty", "", "malformed_json"),
     ("null", None, "malformed_json"),
     ("array", "[1,2]", "malformed_json"),
+    ("trailing_text", event_json() + " xyz", "malformed_json"),
+    ("trailing_space", event_json() + " \n", None),
     ("missing_data", '{"userId":"u","channel":"APP","eventType":"PURCHASE","eventTime":"2026-03-02_00:00:00"}', "missing_field"),
     ("null_user", event_json(user=None), "missing_field"),
     ("wrong_case_key", '{"userid":"u","channel":"APP","eventType":"PURCHASE","eventTime":"2026-03-02_00:00:00","data":{}}', "missing_field"),
