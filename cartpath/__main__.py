@@ -1,9 +1,11 @@
 """Command-line runner for the batch alert job.
 
-    spark-submit --py-files cartpath.zip -m cartpath \\
+    spark-submit --py-files cartpath.zip cartpath/__main__.py \\
         --events s3://shop/event_messages/ --configs s3://shop/config_messages/ \\
         --output s3://shop/alerts_job/ [--default-rule 0,4] [--strict]
 
+or ``python -m cartpath ...`` with a local Spark.
+
 Reads both topic dumps (Parquet, fixed schemas), writes ``alerts`` and
 ``quarantine`` below ``--output``; rerunning rewrites the same tables.
 """
