@@ -29,6 +29,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--output", required=True, help="folder for the alerts and quarantine tables")
     p.add_argument("--default-rule", help="HISTORY,MAX rule for channels with no rule in force")
     p.add_argument("--strict", action="store_true", help="fail on the first rejected message")
+    p.add_argument(
+        "--checkpoint-dir",
+        help="shared folder for intermediate tables when the session has no spark.checkpoint.dir",
+    )
     return p.parse_args(argv)
 
 
@@ -39,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
         history, max_len = (int(x) for x in args.default_rule.split(","))
         default = Rule(history, max_len)
     spark = SparkSession.builder.appName("cartpath-alerts").getOrCreate()
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     apply_recommended_conf(spark, input_bytes=input_size(spark, args.events))
     result = run_alert_job(
         spark,
