@@ -246,21 +246,16 @@ def _day_paths(day_rows: DataFrame, policy: SkewPolicy, day_count: int | None) -
     return summarize_paths(segment(day_rows, policy, total_rows=day_count))
 
 
-def merge_increment(
+def increment_paths(
     state: DataFrame,
     day_rows: DataFrame,
-    versions: DataFrame,
-    version_rows: int,
     policy: SkewPolicy = DEFAULT_POLICY,
     day_count: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge one increment of accepted event rows into the per-key state.
-
-    Returns the new state (every key, touched or not) and the alerts of the
-    paths the increment closes.  The increment's first path continues the
-    key's open path, so its counts add the state's open counts and its
-    number is offset by the state's ``next_path_id``.
-    """
+) -> DataFrame:
+    """The paths one increment touches, numbered and counted as part of the
+    whole history: the increment's first path continues the key's open path,
+    so its counts add the state's open counts and its number is offset by
+    the state's ``next_path_id``."""
     local = _day_paths(day_rows, policy, day_count)
     prior = state.select(
         *[F.col(c).alias(f"_s_{c}") if c not in ("user_id", "channel") else F.col(c) for c in state.columns]
@@ -271,7 +266,7 @@ def merge_increment(
     def add_prior(col: str, prior_col: str) -> F.Column:
         return F.col(col) + F.when(first, F.coalesce(F.col(prior_col), F.lit(0))).otherwise(0)
 
-    paths = joined.select(
+    return joined.select(
         "user_id",
         "channel",
         (F.col("path_id") + F.coalesce("_s_next_path_id", F.lit(0))).alias("path_id"),
@@ -284,6 +279,13 @@ def merge_increment(
         "closed_at",
         "last_arrival_ts",
     )
+
+
+def apply_increment(
+    state: DataFrame, paths: DataFrame, versions: DataFrame, version_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The new state (every key, touched or not) and the alerts of the paths
+    an increment closes, from its ``increment_paths``."""
     alerts = alerts_from_judged(judge_paths(paths, versions, version_rows=version_rows))
     touched = paths.groupBy("user_id", "channel").agg(
         F.max_by(F.struct("path_id", "purchases", "purchase_path_length", "views", "adds", "removes"), "path_id").alias("_last"),
@@ -308,6 +310,22 @@ def merge_increment(
     return untouched.unionByName(updated), alerts
 
 
+def merge_increment(
+    state: DataFrame,
+    day_rows: DataFrame,
+    versions: DataFrame,
+    version_rows: int,
+    policy: SkewPolicy = DEFAULT_POLICY,
+    day_count: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge one increment of accepted event rows into the per-key state.
+
+    Returns the new state and the alerts of the paths the increment closes.
+    """
+    paths = increment_paths(state, day_rows, policy, day_count)
+    return apply_increment(state, paths, versions, version_rows)
+
+
 def _snapshot_days(spark: SparkSession, state_root: str) -> list[dt.date]:
     """Dates of the state snapshots already written below ``state_root``."""
     jvm = spark.sparkContext._jvm
@@ -362,12 +380,13 @@ def run_daily_merge(
             else spark.createDataFrame([], STATE_SCHEMA)
         )
         day_rows = rows.filter(F.col("_day") == F.lit(day)).drop("_day")
-        new_state, alerts = merge_increment(
-            state, day_rows, versions, version_rows, policy, day_count=counts.get(day, 0)
-        )
+        # The increment's paths feed both writes; keep them for the second.
+        paths = increment_paths(state, day_rows, policy, counts.get(day, 0)).persist()
+        new_state, alerts = apply_increment(state, paths, versions, version_rows)
         snapshot = f"{state_root}/after={day.isoformat()}"
         new_state.write.mode("overwrite").parquet(snapshot)
         _overwrite(alerts.withColumn("arrival_day", F.lit(day)), alerts_path, "arrival_day")
+        paths.unpersist()
         previous = snapshot
     return snapshot
 
