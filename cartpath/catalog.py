@@ -297,6 +297,12 @@ def config_version_alert_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.config_version_alert_stats(job.judged, job.versions)
 
 
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule update: paths judged, alerts raised and alerts the replaced rule would have raised."""
+    job = _job(spark, folder)
+    return reports.rule_change_impact(job.judged, job.versions)
+
+
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and threshold 0..30: closed paths longer than the threshold."""
     return analytics.threshold_sweep(_job(spark, folder).paths)

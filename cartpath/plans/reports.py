@@ -521,3 +521,36 @@ def channel_spelling_variants(events: DataFrame, configs: DataFrame) -> DataFram
     return both.withColumn("_variants", F.count("*").over(w)).filter(F.col("_variants") > 1).select(
         "canonical", "channel", "events", "rule_versions"
     )
+
+
+def rule_change_impact(judged: DataFrame, versions: DataFrame) -> DataFrame:
+    """For every rule update, the closed paths it judged, the alerts it raised,
+    and the alerts the replaced rule would have raised on the same paths.
+
+    A what-if for tuning: ``alerts - alerts_under_previous`` is how many
+    alerts the change added (negative when it removed them).  First rules of
+    a channel have no previous rule and no row.
+    """
+    w = Window.partitionBy("channel").orderBy("valid_from", "config_seq")
+    with_prev = versions.select(
+        "config_seq",
+        F.lag("config_seq").over(w).alias("prev_config_seq"),
+        F.lag("history_purchase_times").over(w).alias("_prev_hist"),
+        F.lag("max_purchase_path_length").over(w).alias("_prev_max"),
+    ).filter(F.col("prev_config_seq").isNotNull())
+    paths = judged.filter(F.col("config_seq").isNotNull()).join(F.broadcast(with_prev), "config_seq")
+    would = (F.col("_prev_hist") < 10) & (F.col("purchase_path_length") > F.col("_prev_max"))
+    per_version = paths.groupBy("channel", "config_seq", "prev_config_seq").agg(
+        F.count("*").alias("judged"),
+        _count_if(F.col("alert")).alias("alerts"),
+        _count_if(would).alias("alerts_under_previous"),
+    )
+    updates = versions.select("channel", "config_seq").join(F.broadcast(with_prev.select("config_seq", "prev_config_seq")), "config_seq")
+    return updates.join(per_version, ["channel", "config_seq", "prev_config_seq"], "left").select(
+        "channel",
+        "config_seq",
+        "prev_config_seq",
+        F.coalesce("judged", F.lit(0)).cast("long").alias("judged"),
+        F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
+        F.coalesce("alerts_under_previous", F.lit(0)).cast("long").alias("alerts_under_previous"),
+    )
