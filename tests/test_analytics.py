@@ -218,3 +218,36 @@ def test_bot_detection_flags_the_automated_user(spark):
 
     got = [r["user_id"] for r in models.bot_users(parse_events(events)).collect()]
     assert got == ["bot"]
+
+
+def test_channel_spelling_variants_match_unicode_folding(spark):
+    import unicodedata
+
+    from cartpath.operators.parse import parse_configs, parse_events
+    from cartpath.plans.reports import channel_spelling_variants
+    from tests.messages import Topics
+
+    # Made-up channel spellings: case, padding, full width and a zero-width space.
+    spellings = ["APP", "app", " APP ", "ＡＰＰ", "AP\u200bP", "WEB", "Web", "H5", "KIOSK"]
+    t = Topics()
+    for ch in spellings:
+        t.event("VIEW_PRODUCT", channel=ch)
+    t.config(0, 3, channel="APP")
+    t.config(0, 3, channel="web")
+    events, configs = t.frames(spark)
+    got = {(r["canonical"], r["channel"]): (r["events"], r["rule_versions"])
+           for r in channel_spelling_variants(parse_events(events), parse_configs(configs)).collect()}
+
+    def fold(ch):
+        return unicodedata.normalize("NFKC", ch).replace("\u200b", "").strip().upper()
+
+    names = spellings + ["web"]
+    groups = defaultdict(set)
+    for ch in names:
+        groups[fold(ch)].add(ch)
+    expected = {}
+    for canon, members in groups.items():
+        if len(members) > 1:
+            for ch in members:
+                expected[(canon, ch)] = (spellings.count(ch), int(ch in ("APP", "web")))
+    assert got == expected
