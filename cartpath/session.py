@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,14 +52,19 @@ def input_size(spark: SparkSession, *paths: str) -> int:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write below it.  It must
-    be set on the session: a reliable, shared file system on a cluster.
+    Jobs that cut lineage or keep streaming state write below it. On a cluster
+    it must be set on the session, to a reliable file system that all executors
+    share. In local mode, where one machine does everything, a fresh temporary
+    folder stands in when it isn't set.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             spark.sparkContext.setCheckpointDir(path)
+    if not path and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        path = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder before running this job"
