@@ -7,12 +7,12 @@ similarity of at least ``percent`` / 100. The join is exact:
 2. A set of n shingles must share one of its first n - ceil(t n) + 1 shingles
    with every set it links to, under any one order of all shingles. The order
    puts shingles that many documents share last, so prefixes hold rare ones.
-3. Representatives joined by shared prefix shingles form candidate groups. Only
-   sets in a group of two or more travel, each once per tile.
-4. A group is sorted by set size and cut into blocks. A tile is a pair of
-   blocks whose size bands allow a link. Inside a tile, counting the equal bits
-   of hashed bitmaps bounds the overlap from above; pairs that may still link are
-   decided by intersecting the sorted arrays.
+3. The holders of a prefix shingle form a group. A group is sorted by set size and
+   cut into blocks. A tile is a pair of blocks whose size bands allow a link. Inside
+   a tile, counting the bits of hashed bitmaps bounds each overlap from above, and
+   sets that may still link become candidates.
+4. Connected candidates meet once more in tiles of the same kind, now with their
+   texts, where sorted shingle arrays are intersected.
 5. A tile returns a spanning forest, never its pairs, and the forests are joined
    into components.
 """
@@ -34,7 +34,6 @@ from cartpath.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BITMAP_WORDS = 16
 BLOCK_DOCUMENTS = 2048
 BLOCK_SHINGLES = 4_000_000
 FREQUENT_SHINGLES = 200_000
@@ -96,7 +95,7 @@ def _prefixes(percent: int, words: int, frequent: np.ndarray) -> Callable:
 
     def run(batches):
         for batch in batches:
-            sizes, digests, tokens = [], [], []
+            sizes, digests, tokens, maps = [], [], [], []
             for s in shingle_sets(batch.column(1).to_pylist(), words):
                 n = len(s)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
@@ -108,55 +107,65 @@ def _prefixes(percent: int, words: int, frequent: np.ndarray) -> Callable:
                 sizes.append(n)
                 digests.append(np.array([np.sum(s * np.uint64(_MULTIPLIER)), np.sum(mix(s ^ np.uint64(_MULTIPLIER)))], dtype=np.uint64).tobytes())
                 tokens.append(s[np.lexsort((s, weight))[:keep]].view(np.int64))
+                maps.append(bitmap(s).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))],
-                ["doc_id", "n", "digest", "tokens"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.list_(pa.int64())), pa.array(maps, pa.binary())],
+                ["doc_id", "n", "digest", "tokens", "bits"],
             )
 
     return run
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One hashed bitmap per set."""
-    bits = np.zeros((len(sets), BITMAP_WORDS), dtype=np.uint64)
-    for row, s in zip(bits, sets):
-        slot = (s % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)
-        np.bitwise_or.at(row, slot >> 6, np.uint64(1) << (slot & 63).astype(np.uint64))
-    return bits
+def bitmap(s: np.ndarray) -> np.ndarray:
+    """Hashed bitmap with two to four bits per shingle, its width a power of two."""
+    width = 1 << max(8, 1 + int(len(s)).bit_length())
+    flags = np.zeros(width, dtype=np.uint8)
+    flags[(s % np.uint64(width)).astype(np.int64)] = 1
+    return np.packbits(flags).view(np.uint64)
 
 
-def tile_forest(ids: np.ndarray, sets: list[np.ndarray], split: int, percent: int) -> list[tuple[int, int]]:
-    """Edges that join all linked sets of a tile.
+def tile_forest(ids: np.ndarray, sizes: np.ndarray, bits: list[np.ndarray], split: int, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Edges that join all sets of a tile, in order of size, that link or may link.
 
     With ``split`` > 0 the tile crosses two blocks and the second begins there.
-    Pairs already joined are skipped. A set b can only overlap a in as many
-    elements as a has, less the bits of a that b lacks.
+    Sets already joined aren't compared. A set can share at most its size less those
+    of its bits that the other lacks. With ``sets`` the intersection decides.
     """
-    sizes, bits = np.array([len(s) for s in sets]), bitmaps(sets)
-    parent = np.arange(len(sets))
-    edges = []
-    for i in range(split or len(sets)):
+    parent, edges = np.arange(len(ids)), []
+    widths = np.array([len(b) for b in bits])
+    maps: dict[int, tuple[int, np.ndarray]] = {}
+    for i in range(split or len(ids)):
         begin = split or i + 1
-        late = np.arange(begin, begin + np.searchsorted(sizes[begin:], sizes[i] * 100 // percent, "right"))
-        late = late[(parent[late] != parent[i]) & (100 * np.minimum(sizes[late], sizes[i]) >= percent * np.maximum(sizes[late], sizes[i]))]
+        end = begin + int(np.searchsorted(sizes[begin:], sizes[i] * 100 // percent, "right"))
+        late = np.arange(begin, end)
+        late = late[parent[begin:end] != parent[i]]
         if not len(late):
             continue
-        missing = np.bitwise_count(bits[i] & ~bits[late]).sum(axis=1, dtype=np.int64)
-        extra = np.bitwise_count(bits[late] & ~bits[i]).sum(axis=1, dtype=np.int64)
+        width = int(widths[i])
+        if width not in maps:
+            # Sets within reach are at most a quarter larger: their maps have this width or twice it.
+            low, high = np.searchsorted(widths, [width, 2 * width + 1])
+            maps[width] = int(low), np.array([b if len(b) == width else b[:width] | b[width:] for b in bits[low:high]])
+        low, rows = maps[width]
+        others = rows[late - low]
+        missing = np.bitwise_count(bits[i] & ~others).sum(axis=1, dtype=np.int64)
+        extra = np.bitwise_count(others & ~bits[i]).sum(axis=1, dtype=np.int64)
         bound = np.minimum(sizes[i] - missing, sizes[late] - extra)
         for j in late[100 * bound >= percent * (sizes[i] + sizes[late] - bound)]:
             if parent[j] == parent[i]:
                 continue
-            a, b = (sets[i], sets[j]) if sizes[i] <= sizes[j] else (sets[j], sets[i])
-            shared = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
-            if 100 * shared >= percent * (len(a) + len(b) - shared):
-                edges.append((int(ids[i]), int(ids[j])))
-                parent[parent == parent[j]] = parent[i]
+            if sets is not None:
+                a, b = sets[i], sets[j]
+                shared = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+                if 100 * shared < percent * (len(a) + len(b) - shared):
+                    continue
+            edges.append((int(ids[i]), int(ids[j])))
+            parent[parent == parent[j]] = parent[i]
     return edges
 
 
-def _block_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Every member with the tiles it belongs to: ``tile_a, tile_b, doc_id, n``.
+def _tiles(members: DataFrame, percent: int) -> DataFrame:
+    """The tiles of every row of ``members(component, doc_id, n)``.
 
     Groups above a block's size are cut along the size order by running totals.
     """
@@ -168,7 +177,7 @@ def _block_tiles(members: DataFrame, percent: int) -> DataFrame:
     reach = (F.col("a.component") == F.col("b.component")) & (F.col("a.block") <= F.col("b.block")) & (F.col("b.low") * percent <= F.col("a.high") * 100)
     tiles = a.join(b, reach).select("a.component", F.col("a.block").alias("tile_a"), F.col("b.block").alias("tile_b"))
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("tile_a", "tile_b"))))
-    return members.join(sides, ["component", "block"]).select("component", "tile_a", "tile_b", "block", "doc_id")
+    return members.join(sides, ["component", "block"]).select("component", "tile_a", "tile_b", "block", "doc_id", "n")
 
 
 def jaccard_components(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS, frequent: int = FREQUENT_SHINGLES) -> DataFrame:
@@ -185,7 +194,7 @@ def jaccard_components(docs: DataFrame, percent: int = PERCENT, words: int = SHI
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     common = _frequent(docs, words, frequent)
     stats = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        _prefixes(percent, words, common), "doc_id long, n long, digest binary, tokens array<long>"
+        _prefixes(percent, words, common), "doc_id long, n long, digest binary, tokens array<long>, bits binary"
     ).checkpoint()
 
     sized = stats.where("n > 0")
@@ -193,30 +202,45 @@ def jaccard_components(docs: DataFrame, percent: int = PERCENT, words: int = SHI
     member_of = sized.select("doc_id", "digest", "n").join(classes, ["digest", "n"]).select("doc_id", "class_id").distinct()
     heads = classes.select(F.col("class_id").alias("doc_id"), "n", "digest")
 
-    shared = sized.join(heads, ["doc_id", "n", "digest"], "left_semi").select("doc_id", F.explode("tokens").alias("token"))
-    first = F.min("doc_id").over(Window.partitionBy("token"))
-    stars = shared.select("doc_id", first.alias("u")).where("doc_id <> u").select("u", F.col("doc_id").alias("v")).distinct()
-    groups = connected_components(stars).withColumnRenamed("node", "doc_id")
-    tiles = _block_tiles(groups.join(heads.select("doc_id", "n"), "doc_id"), percent)
-
-    def arrays(batches):
-        for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    chosen = docs.join(groups.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary").alias("text"))
-    sets = chosen.mapInArrow(arrays, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
-
-    def link(tile: pd.DataFrame) -> pd.DataFrame:
-        found = [np.frombuffer(s, dtype=np.uint64) for s in tile["shingles"]]
-        order = np.lexsort((tile["doc_id"], [len(s) for s in found], tile["block"]))
-        crossing = tile["tile_a"].iloc[0] != tile["tile_b"].iloc[0]
-        split = int((tile["block"] == tile["tile_a"]).sum()) if crossing else 0
-        edges = tile_forest(tile["doc_id"].to_numpy()[order], [found[i] for i in order], split, percent)
+    tile = ["component", "tile_a", "tile_b"]
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        """Forests of all tiles dealt to one task."""
+        exact = "text" in rows
+        if exact:
+            sets = list(shingle_sets(rows["text"].tolist(), words))
+            rows = rows.drop(columns=["text", "n"]).assign(n=[len(s) for s in sets], at=range(len(sets)))
+        rows = rows.sort_values([*tile, "block", "n", "doc_id"], ignore_index=True)
+        keys = rows[tile].to_numpy()
+        bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(rows)]
+        ids, sizes, blocks = (rows[name].to_numpy() for name in ("doc_id", "n", "block"))
+        edges = []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            held = [sets[i] for i in rows["at"][a:b]] if exact else None
+            bits = [bitmap(s) for s in held] if exact else [np.frombuffer(m, dtype=np.uint64) for m in rows["bits"][a:b]]
+            split = int((blocks[a:b] == keys[a][1]).sum()) if keys[a][1] != keys[a][2] else 0
+            edges += tile_forest(ids[a:b], sizes[a:b], bits, split, percent, held)
         return pd.DataFrame(edges, columns=["u", "v"], dtype="int64")
 
-    links = tiles.join(sets, "doc_id").groupBy("component", "tile_a", "tile_b").applyInPandas(link, "u long, v long")
-    joined = connected_components(links)
+    def forests(tiles: DataFrame, bodies: DataFrame, rows_per_task: int) -> DataFrame:
+        """Tiles are whole in a task, and a task gets about ``rows_per_task`` of their rows."""
+        tasks = max(1, tiles.count() // rows_per_task)
+        dealt = tiles.withColumn("task", F.pmod(F.xxhash64(*tile), F.lit(tasks)))
+        return dealt.join(bodies, "doc_id").groupBy("task").applyInPandas(link, "u long, v long")
+
+    prefixes = sized.join(heads, ["doc_id", "n", "digest"], "left_semi").select("doc_id", "n", F.explode("tokens").alias("token"))
+    holders = Window.partitionBy("token")
+    member = F.xxhash64("doc_id").cast("decimal(20,0)")
+    shared = prefixes.select("*", F.count("*").over(holders).alias("m"), F.sum(member).over(holders).alias("who")).where("m > 1").checkpoint()
+    # Shingles held by exactly the same documents need one group between them.
+    groups = shared.groupBy("m", "who").agg(F.min("token").alias("token"))
+    members = shared.join(groups, ["m", "who", "token"], "left_semi").select(F.col("token").alias("component"), "doc_id", "n")
+    maps = sized.select("doc_id", "bits").join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    near = connected_components(forests(_tiles(members, percent), maps, 20_000))
+
+    candidates = near.withColumnRenamed("node", "doc_id").join(heads.select("doc_id", "n"), "doc_id")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    joined = connected_components(forests(_tiles(candidates, percent), texts, 1_000))
     final = member_of.join(joined, F.col("class_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "class_id").alias("component_id"))
     lowest = final.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return stats.select("doc_id", F.col("n").alias("n_shingles")).join(lowest, "doc_id", "left").select(
