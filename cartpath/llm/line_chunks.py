@@ -1,7 +1,8 @@
 """Remove passages of several lines that other documents already hold.
 
-A text's lines are cut into chunks where a rolling hash over the last two line hashes
-says so, so a passage moved to other line numbers is cut in the same places. A line
+A text's lines are cut into chunks where a rolling hash over the last two line hashes is
+smaller than its neighbours, so chunks have two lines or more and a passage moved to other
+line numbers is cut in the same places. A line
 of ``LONG_LINE`` or more words is a paragraph stored without breaks and is a chunk of
 its own. A chunk of several lines, or such a paragraph, that occurs more than once in
 the corpus stays where it comes first (smallest doc_id, then position). Every other copy
@@ -19,7 +20,6 @@ from cartpath.llm.hashing import PrefixHash, mix, text_blocks
 from cartpath.llm.tables import read_table
 from cartpath.session import checkpoint_dir
 
-CUT_EVERY = 2
 LONG_LINE = 50
 CHUNKS = "doc_id long, start int, size int, h1 long, h2 long"
 
@@ -39,7 +39,8 @@ def _chunks(batches):
             new_text = np.isin(begins, starts)
             rolled = mix(lines + np.where(new_text, np.uint64(0), np.roll(lines, 1)) * np.uint64(3))
             long = words >= LONG_LINE
-            cut = new_text | long | np.roll(long | (rolled % np.uint64(CUT_EVERY) == 0), 1)
+            after = np.where(np.roll(new_text, -1), np.uint64(2**64 - 1), np.roll(rolled, -1))
+            cut = new_text | long | np.roll(long, 1) | (rolled < np.roll(rolled, 1)) & (rolled <= after)
             head = np.flatnonzero(cut)
             tail = np.append(head[1:], len(begins)) - 1
             full = np.concatenate(([0], np.cumsum(words > 0)))

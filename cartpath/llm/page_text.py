@@ -77,9 +77,12 @@ class _Lines(HTMLParser):
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks in page order, joined by one space; empty without any."""
+    """The article's blocks in page order, joined by one space; empty without any.
+
+    A tag that the page's end cuts off is no text.
+    """
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html or ""))
     parser.close()
     parser.flush()
     marked = any(inside and counts for _, counts, inside in parser.lines)

@@ -132,6 +132,14 @@ def repeats_within(rows: pd.DataFrame, width: int = WIDTH) -> pd.DataFrame:
     fragment = np.repeat(np.arange(len(rows)), strings)
     inner = np.arange(len(fragment)) - np.repeat(np.cumsum(strings) - strings, strings)
     at, group = begins[fragment] + inner, np.unique(rows["seed"], return_inverse=True)[1][fragment]
+    # A string whose hash is alone in its group has no partner and needs no sorting.
+    key = sorter.hash.spans(at, at + width) + group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    by_key = np.argsort(key)
+    alike = key[by_key[1:]] == key[by_key[:-1]]
+    paired = np.zeros(len(at), dtype=bool)
+    paired[by_key[1:]] = alike
+    paired[by_key[:-1]] |= alike
+    at, group, fragment, inner = at[paired], group[paired], fragment[paired], inner[paired]
     order = sorter.order(at, group)
     a, b = at[order[:-1]], at[order[1:]]
     same = (group[order[:-1]] == group[order[1:]]) & (sorter.agree(a, b) == width)
@@ -139,9 +147,9 @@ def repeats_within(rows: pd.DataFrame, width: int = WIDTH) -> pd.DataFrame:
         window = np.arange(width)
         same[part] = (sorter.data[a[part][:, None] + window] == sorter.data[b[part][:, None] + window]).all(axis=1)
     repeated = np.sort(order[1:][same])
-    cut = np.flatnonzero((np.diff(repeated) != 1) | (np.diff(fragment[repeated]) != 0)) + 1
+    cut = np.flatnonzero((np.diff(inner[repeated]) != 1) | (np.diff(fragment[repeated]) != 0)) + 1
     head, tail = (repeated[np.concatenate(([0], cut))], repeated[np.append(cut, len(repeated)) - 1]) if len(repeated) else (repeated, repeated)
-    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[fragment[head]], "start": rows["start"].to_numpy()[fragment[head]] + inner[head], "size": tail - head + width})
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[fragment[head]], "start": rows["start"].to_numpy()[fragment[head]] + inner[head], "size": inner[tail] - inner[head] + width})
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
