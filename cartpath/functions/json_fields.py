@@ -18,9 +18,8 @@ from cartpath.constants import MAX_EVENT_TIME_MS
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-# A JSON object starts with "{" and ends with "}", give or take JSON white space.
+# A JSON object starts with "{", give or take JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-_OBJECT_END = r"\}[ \t\r\n]*$"
 _DIGITS = r"^[0-9]+$"
 _SIGNED_DIGITS = r"^-?[0-9]+$"
 _EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -29,26 +28,26 @@ _MONEY_TYPES = r"^(BIGINT|DECIMAL\([0-9]+,[0-2]\))$"
 
 
 def parse_message(value: Column) -> Column:
-    """The message as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """A two-element list of the message and its hash as a VARIANT, or null.
 
+    The parser stops after the first complete value and would accept any text behind
+    it. Inside a list, such text is an error or moves the hash from second place, and no
+    message can close the list around its own hash. One parse so tells whether the
+    message is a single valid value. An object that repeats a field name is not valid:
+    which value counts would be a guess.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value), F.lit("]")))
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the text parsed and its top-level value is an object.
 
-    The parser stops after the first complete value, so text trailing an
-    object (``{"a":1} xyz``) is caught by requiring the closing brace last.
-    """
-    return (
-        parsed.isNotNull()
-        & F.regexp_like(value, F.lit(_OBJECT_START))
-        & F.regexp_like(value, F.lit(_OBJECT_END))
-    )
+def is_json_object(value: Column, parsed: Column) -> Column:
+    """True when the whole text is one JSON object."""
+    alone = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(value)
+    return F.coalesce(alone, F.lit(False)) & F.regexp_like(value, F.lit(_OBJECT_START))
 
 
-def field(parsed: Column, path: str) -> Column:
-    """The variant at a JSON path such as ``$.data.price`` (null when absent)."""
-    return F.try_variant_get(parsed, path, "variant")
+def field(parsed: Column, path: str, kind: str = "variant") -> Column:
+    """The message's value at a JSON path such as ``$.data.price`` (null when absent)."""
+    return F.try_variant_get(parsed, f"$[0]{path[1:]}", kind)
 
 
 def json_kind(v: Column) -> Column:
@@ -59,12 +58,24 @@ def json_kind(v: Column) -> Column:
 def field_text(parsed: Column, path: str) -> Column:
     """A field as text: strings decoded exactly, numbers as their literal text,
     objects and arrays as JSON text.  Null when the field is absent or JSON null."""
-    return F.try_variant_get(parsed, path, "string")
+    return field(parsed, path, "string")
+
+
+def literal_text(value: Column, parsed: Column, name: str) -> Column:
+    """A top-level field as text, with a number exactly as the message writes it.
+
+    A parsed ``1.50`` has lost its zero, so where the text looks like a number, the
+    literal of the same value is taken from the message.
+    """
+    text = field_text(parsed, f"$.{name}")
+    literals = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    same = F.filter(literals, lambda x: x.try_cast("double") == text.try_cast("double"))
+    return F.when(F.regexp_like(text, F.lit(r"^-?[0-9.]+(E-?[0-9]+)?$")), F.coalesce(F.get(same, 0), text)).otherwise(text)
 
 
 def present(parsed: Column, path: str) -> Column:
     """True when the field exists and is not JSON null (cheaper than its text)."""
-    v = F.try_variant_get(parsed, path, "variant")
+    v = field(parsed, path)
     return v.isNotNull() & ~F.is_variant_null(v)
 
 

@@ -59,9 +59,9 @@ def classify_event_messages(messages: DataFrame) -> DataFrame:
         parsed,
         {
             "_is_object": J.is_json_object(F.col("value"), v),
-            "user_id": J.field_text(v, "$.userId"),
-            "channel": J.field_text(v, "$.channel"),
-            "event_type": J.field_text(v, "$.eventType"),
+            "user_id": J.literal_text(F.col("value"), v, "userId"),
+            "channel": J.literal_text(F.col("value"), v, "channel"),
+            "event_type": J.literal_text(F.col("value"), v, "eventType"),
             "_has_data": J.present(v, "$.data"),
             "_et_kind": et_kind,
             "_et_text": et_text,
@@ -179,8 +179,8 @@ def classify_config_messages(messages: DataFrame) -> DataFrame:
         "arrival_ts",
         "value",
         J.is_json_object(F.col("value"), v).alias("_is_object"),
-        J.field_text(v, "$.channel").alias("channel"),
-        J.field_text(v, "$.registerDate").alias("register_date"),
+        J.literal_text(F.col("value"), v, "channel").alias("channel"),
+        J.literal_text(F.col("value"), v, "registerDate").alias("register_date"),
         J.field_text(v, "$.historyPurchaseTimes").isNotNull().alias("_has_hist"),
         J.field_text(v, "$.maxPurchasePathLength").isNotNull().alias("_has_max"),
         J.int32_field(hist).alias("history_purchase_times"),

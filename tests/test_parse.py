@@ -141,3 +141,21 @@ def test_single_parse_per_message(spark):
     df = spark.createDataFrame([(0, at(0), 0, None, event_json())], EVENT_MESSAGE_SCHEMA)
     plan = parse.accepted_event_rows(df).select("seq", "user_id")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_text_behind_an_object_is_malformed_and_numbers_keep_their_digits(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cartpath.operators.parse import classify_event_messages
+
+    # Messages made up for this test.
+    good = '{"userId":%s,"channel":"APP","eventType":"PURCHASE","eventTime":"2026-03-02_10:00:00","data":{"userId":7,"tags":[{"a":1}]}}'
+    texts = [good % '"u"', good % '"u"' + "}", (good % '"u"') * 2, good % '"u"' + "," + good % '"u"', good % '"u"' + " x}", "{}],[{}", good % "1.50", good % "12.0", good % "1e5", good % "4821930"]
+    rows = [(i, dt.datetime(2026, 3, 2), t) for i, t in enumerate(texts)]
+    found = classify_event_messages(spark.createDataFrame(rows, "seq long, arrival_ts timestamp, value string")).orderBy("seq")
+    reasons = [r["reason"] for r in found.collect()]
+    assert reasons == [None, *["malformed_json"] * 5, None, None, None, None]
+    users = [r["user_id"] for r in found.where(F.col("reason").isNull()).collect()]
+    assert users == ["u", "1.50", "12.0", "1e5", "4821930"]
