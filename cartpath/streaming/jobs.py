@@ -8,9 +8,8 @@ file sinks are exactly-once by their commit log.  Progress and state live
 in each query's checkpoint folder, so a stopped job resumes where it left
 off with its open paths intact.
 
-Replays (a log position delivered twice) are dropped with
-``dropDuplicatesWithinWatermark`` on ``seq`` under a watermark on arrival
-time, which bounds the remembered positions to the replay horizon.
+Replays (a log position delivered twice) are dropped by ``seq``, at any
+distance from the first delivery.
 """
 
 from __future__ import annotations
@@ -31,8 +30,6 @@ from cartpath.plans.reports import utc_hour_start
 from cartpath.streaming.paths_state import cut_paths_stream
 from cartpath.sources.topics import distinct_positions
 
-DEFAULT_REPLAY_HORIZON = "2 hours"
-
 
 @dataclass
 class StreamLayout:
@@ -65,15 +62,14 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def deduplicated(messages: DataFrame, horizon: str = DEFAULT_REPLAY_HORIZON) -> DataFrame:
-    """One row per log position; replays within ``horizon`` of arrival time
-    are dropped, and older ones are behind the watermark and dropped too.
+def deduplicated(messages: DataFrame) -> DataFrame:
+    """One row per log position, however late a position or its replay arrives.
 
-    The watermark is on arrival time, so ``horizon`` must exceed how far the
-    slowest topic partition may lag the fastest one: a first delivery that
-    arrives later than that behind the others would count as late.
+    No watermark bounds the memory, since any bound would drop first deliveries that
+    come late. The state holds one number per position, so long-running streams need
+    the RocksDB state store, which keeps it on disk.
     """
-    return messages.withWatermark("arrival_ts", horizon).dropDuplicatesWithinWatermark(["seq"])
+    return messages.dropDuplicates(["seq"])
 
 
 # ---- configs ------------------------------------------------------------------------------
@@ -119,7 +115,7 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _judge_batch(layout: StreamLayout, fail_once_at: int | None, marker: list):
+def _judge_batch(layout: StreamLayout):
     def write(closed: DataFrame, batch_id: int) -> None:
         spark = closed.sparkSession
         closed = closed.persist()
@@ -140,9 +136,6 @@ def _judge_batch(layout: StreamLayout, fail_once_at: int | None, marker: list):
             "config_seq",
         ).persist()
         _overwrite_batch(alerts, layout.alerts, batch_id)
-        if fail_once_at is not None and batch_id == fail_once_at and not marker:
-            marker.append(batch_id)
-            raise RuntimeError(f"simulated failure after writing part of batch {batch_id}")
         _overwrite_batch(
             judged.select("config_seq").filter(F.col("config_seq").isNotNull()).distinct(),
             layout.config_usage,
@@ -162,40 +155,34 @@ def _judge_batch(layout: StreamLayout, fail_once_at: int | None, marker: list):
     return write
 
 
-def accepted_stream(event_stream: DataFrame, horizon: str = DEFAULT_REPLAY_HORIZON) -> DataFrame:
+def accepted_stream(event_stream: DataFrame) -> DataFrame:
     """Accepted events of a raw event stream, replays removed."""
     classified = parse.classify_event_messages(event_stream)
-    return deduplicated(classified.filter(F.col("reason").isNull()), horizon)
+    return deduplicated(classified.filter(F.col("reason").isNull()))
 
 
 def start_alert_stream(
     event_stream: DataFrame,
     layout: StreamLayout,
     available_now: bool = True,
-    horizon: str = DEFAULT_REPLAY_HORIZON,
-    fail_once_at: int | None = None,
 ) -> StreamingQuery:
     """The streaming job: cut paths with keyed state, judge each closed path
     by the rule version in force at its purchase (re-read every micro-batch,
     so new rules apply without a restart), and write alerts, the versions
     each batch used and hourly alert counts, each per ``batch_id``.
-
-    ``fail_once_at`` makes the given batch fail once after part of its
-    output is written, to exercise recovery.
     """
-    closed = cut_paths_stream(accepted_stream(event_stream, horizon))
+    closed = cut_paths_stream(accepted_stream(event_stream))
     writer = closed.writeStream.outputMode("append").foreachBatch(
-        _judge_batch(layout, fail_once_at, [])
+        _judge_batch(layout)
     )
     return _run(writer, f"{layout.checkpoints}/alerts", available_now)
 
 
 def start_closed_path_stream(
     event_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-    horizon: str = DEFAULT_REPLAY_HORIZON,
 ) -> StreamingQuery:
     """Closed paths with their counts, appended to a Parquet folder."""
-    closed = cut_paths_stream(accepted_stream(event_stream, horizon))
+    closed = cut_paths_stream(accepted_stream(event_stream))
     writer = closed.writeStream.outputMode("append").format("parquet").option("path", out_path)
     return _run(writer, checkpoint, available_now)
 
@@ -227,7 +214,6 @@ def start_validation_stream(
     event_stream: DataFrame,
     layout: StreamLayout,
     available_now: bool = True,
-    horizon: str = DEFAULT_REPLAY_HORIZON,
     strict: bool = False,
 ) -> list[StreamingQuery]:
     """Route rejected messages to the quarantine and accepted ones onwards.
@@ -235,7 +221,7 @@ def start_validation_stream(
     Each log position lands once, in exactly one of the two sinks.  In
     strict mode the first rejected message fails the query.
     """
-    classified = deduplicated(parse.classify_event_messages(event_stream), horizon)
+    classified = deduplicated(parse.classify_event_messages(event_stream))
     rejected = classified.filter(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
     if strict:
         rejected = rejected.withColumn(
@@ -257,10 +243,9 @@ def start_validation_stream(
 
 def start_dedupe_stream(
     event_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-    horizon: str = DEFAULT_REPLAY_HORIZON,
 ) -> StreamingQuery:
     """Pass each log position once; producer resends (new seq) all pass."""
-    writer = deduplicated(event_stream, horizon).writeStream.format("parquet").option("path", out_path)
+    writer = deduplicated(event_stream).writeStream.format("parquet").option("path", out_path)
     return _run(writer, checkpoint, available_now)
 
 
@@ -269,7 +254,6 @@ def start_dedupe_stream(
 
 def start_event_counts_hourly(
     event_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-    horizon: str = DEFAULT_REPLAY_HORIZON,
 ) -> StreamingQuery:
     """Valid events per channel, type and event-time hour.
 
@@ -278,7 +262,7 @@ def start_event_counts_hourly(
     rewrites the full table (complete mode), which keeps the sink exact.
     """
     counts = (
-        accepted_stream(event_stream, horizon)
+        accepted_stream(event_stream)
         .groupBy("channel", "event_type", utc_hour_start("event_time").alias("window_start"))
         .agg(F.count("*").alias("events"))
     )
@@ -317,7 +301,6 @@ def _late_counts_batch(out_path: str, carry_path: str, delay_ms: int):
 def start_late_event_counts(
     event_stream: DataFrame, out_path: str, carry_path: str, checkpoint: str,
     delay_ms: int = 24 * 3600 * 1000, available_now: bool = True,
-    horizon: str = DEFAULT_REPLAY_HORIZON,
 ) -> StreamingQuery:
     """Per channel and arrival hour, events and late events.
 
@@ -325,7 +308,7 @@ def start_late_event_counts(
     event time of all earlier events minus ``delay_ms``.  The maximum of all
     earlier micro-batches is kept as one small row per batch.
     """
-    writer = accepted_stream(event_stream, horizon).writeStream.foreachBatch(
+    writer = accepted_stream(event_stream).writeStream.foreachBatch(
         _late_counts_batch(out_path, carry_path, delay_ms)
     )
     return _run(writer, checkpoint, available_now)
@@ -362,7 +345,6 @@ def start_rule_apply_stream(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
-    horizon: str = DEFAULT_REPLAY_HORIZON,
 ) -> StreamingQuery:
     """Run the caller's ``fn(events_with_rule) -> DataFrame`` on every
     micro-batch of accepted events, with the rule version in force at each
@@ -376,5 +358,5 @@ def start_rule_apply_stream(
         events = batch.select(*parse.PARSED_EVENT_COLUMNS)
         _overwrite_batch(fn(attach_config(events, versions, "arrival_ts")), out_path, batch_id)
 
-    writer = accepted_stream(event_stream, horizon).writeStream.foreachBatch(write)
+    writer = accepted_stream(event_stream).writeStream.foreachBatch(write)
     return _run(writer, checkpoint, available_now)

@@ -3,6 +3,8 @@ and restarts, replays in later batches, late events and idempotent output."""
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartpath.operators.rules import ALERT_COLUMNS
@@ -20,7 +22,20 @@ def sorted_alerts(df):
     return sorted(tuple(r) for r in df.select(*ALERT_COLUMNS).collect())
 
 
-def test_stream_equals_batch_across_restarts(spark, scratch_dir):
+def failing_after_alerts(overwrite, failed):
+    """Fail each time alerts have been written and the rest of the batch has not."""
+
+    def write(df, path, batch_id):
+        overwrite(df, path, batch_id)
+        if path.endswith("/alerts") and df.count():
+            failed.append(batch_id)
+            raise RuntimeError("failure made for this test")
+
+    return write
+
+
+def test_stream_equals_batch_across_restarts(spark, scratch_dir, monkeypatch):
+    failed = []
     t = Topics()
     t.config(0, 2)
     t.views(2, user="a")
@@ -43,12 +58,13 @@ def test_stream_equals_batch_across_restarts(spark, scratch_dir):
         S.start_config_source(read_topic_stream(spark, f"{cfg_in}/slice-*", CONFIG_MESSAGE_SCHEMA, 1), layout).awaitTermination()
         write_slice(spark, part, EVENT_MESSAGE_SCHEMA, ev_in, i)
         stream = read_topic_stream(spark, f"{ev_in}/slice-*", EVENT_MESSAGE_SCHEMA, 1)
-        S.start_alert_stream(stream, layout, fail_once_at=1 if i == 1 else None).awaitTermination() if i != 1 else None
         if i == 1:
-            try:
-                S.start_alert_stream(stream, layout, fail_once_at=1).awaitTermination()
-            except Exception:
-                S.start_alert_stream(read_topic_stream(spark, f"{ev_in}/slice-*", EVENT_MESSAGE_SCHEMA, 1), layout).awaitTermination()
+            with monkeypatch.context() as patch:
+                patch.setattr(S, "_overwrite_batch", failing_after_alerts(S._overwrite_batch, failed))
+                with pytest.raises(StreamingQueryException):
+                    S.start_alert_stream(stream, layout).awaitTermination()
+            assert failed == [1]
+        S.start_alert_stream(read_topic_stream(spark, f"{ev_in}/slice-*", EVENT_MESSAGE_SCHEMA, 1), layout).awaitTermination()
     events, configs = t.frames(spark)
     batch = PathJob(events, configs).alerts
     streamed = S.read_alerts(spark, layout)
@@ -117,3 +133,16 @@ def test_caller_logic_runs_per_micro_batch(spark, scratch_dir):
     ).awaitTermination()
     got = {r["seq"]: r["unruled"] for r in spark.read.parquet(f"{scratch_dir}/out/flags").collect()}
     assert sum(got.values()) == 1 and len(got) == 4
+
+
+def test_late_first_deliveries_pass_and_late_replays_do_not(spark, scratch_dir):
+    import datetime as dt
+
+    day = lambda n: dt.datetime(2026, 3, n)
+    # Positions made up for this test: 3 first arrives days behind the others, 1 is replayed days later.
+    batches = [[(1, day(2)), (2, day(20))], [(3, day(5)), (1, day(2))], [(1, day(2)), (4, day(21)), (3, day(5))]]
+    for i, batch in enumerate(batches):
+        write_slice(spark, [(seq, at, 0, "k", "{}") for seq, at in batch], EVENT_MESSAGE_SCHEMA, f"{scratch_dir}/in", i)
+        stream = read_topic_stream(spark, f"{scratch_dir}/in/slice-*", EVENT_MESSAGE_SCHEMA, 1)
+        S.start_dedupe_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [1, 2, 3, 4]
