@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from cartpath.session import apply_recommended_conf
+
 EVENT_MESSAGE_SCHEMA = StructType(
     [
         StructField("seq", LongType()),
@@ -66,8 +68,10 @@ def read_topic(spark: SparkSession, path: str, schema: StructType, spread: bool
     small file with one row group) is spread by ``seq`` first, so that
     parsing still uses every core; a large input already has enough splits
     and is left alone.  ``spread=False`` skips this for topics that stay
-    small at any scale, such as the rule configs.
+    small at any scale, such as the rule configs.  Reading a topic sets the
+    session to UTC, which the jobs' dates rely on.
     """
+    apply_recommended_conf(spark)
     df = _conform(spark.read.schema(schema).parquet(path), schema)
     cores = spark.sparkContext.defaultParallelism
     if spread and df.rdd.getNumPartitions() < cores:
@@ -111,28 +115,39 @@ def read_topic_stream(
     return _conform(reader.parquet(folder), schema)
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as ``(seq, arrival_ts, topic_partition, msg_key, value)``.
+
+    An offset is unique within its partition only, so the log position joins both:
+    the offset, then the partition in the lowest 16 bits.
+    """
+    return records.select(
+        F.shiftleft(F.col("offset").cast("long"), 16).bitwiseOR(F.col("partition").cast("long")).alias("seq"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("partition").alias("topic_partition"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
 def read_kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "earliest",
+    **options: str,
 ) -> DataFrame:
-    """Stream a Kafka topic as ``(seq, arrival_ts, topic_partition, msg_key, value)``.
+    """Stream a Kafka topic; ``options`` go to the connector as they are.
 
-    The record timestamp is the arrival time and the offset the log position.
+    They set security (``**{"kafka.security.protocol": "SSL"}``) or bound a micro-batch
+    (``maxOffsetsPerTrigger="1000000"``).  The record timestamp is the arrival time.
     Needs the spark-sql-kafka connector on the classpath.
     """
+    reader = spark.readStream.format("kafka").options(**options)
     raw = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
+        reader.option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    return raw.select(
-        F.col("offset").alias("seq"),
-        F.col("timestamp").alias("arrival_ts"),
-        F.col("partition").alias("topic_partition"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return kafka_messages(raw)

@@ -159,3 +159,15 @@ def test_text_behind_an_object_is_malformed_and_numbers_keep_their_digits(spark)
     assert reasons == [None, *["malformed_json"] * 5, None, None, None, None]
     users = [r["user_id"] for r in found.where(F.col("reason").isNull()).collect()]
     assert users == ["u", "1.50", "12.0", "1e5", "4821930"]
+
+
+def test_kafka_positions_are_unique_across_partitions(spark):
+    import datetime as dt
+
+    from cartpath.sources.topics import kafka_messages
+
+    at = dt.datetime(2026, 3, 2)
+    records = [(partition, offset, at, b"k", b"v") for partition in (0, 1, 11) for offset in (0, 1, 70_000)]
+    found = kafka_messages(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, key binary, value binary"))
+    assert found.select("seq").distinct().count() == len(records)
+    assert [r["topic_partition"] for r in found.where("topic_partition = 11").orderBy("seq").collect()] == [11] * 3
