@@ -140,9 +140,15 @@ def repeats_within(rows: pd.DataFrame, width: int = WIDTH) -> pd.DataFrame:
     paired[by_key[1:]] = alike
     paired[by_key[:-1]] |= alike
     at, group, fragment, inner = at[paired], group[paired], fragment[paired], inner[paired]
-    order = sorter.order(at, group)
+    # Only suffixes that begin alike need comparing: a radix step ahead of the mergesort.
+    begin = sorter.hash.spans(at, at + SEED) + group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    dealt = np.argsort(begin, kind="stable")
+    begin = begin[dealt]
+    group = np.cumsum(np.concatenate(([0], begin[1:] != begin[:-1]))) if len(begin) else group
+    order = sorter.order(at[dealt], group)
+    group, order = group[order], dealt[order]
     a, b = at[order[:-1]], at[order[1:]]
-    same = (group[order[:-1]] == group[order[1:]]) & (sorter.agree(a, b) == width)
+    same = (group[:-1] == group[1:]) & (sorter.agree(a, b) == width)
     for part in np.array_split(np.flatnonzero(same), 1 + same.sum() // 50_000):
         window = np.arange(width)
         same[part] = (sorter.data[a[part][:, None] + window] == sorter.data[b[part][:, None] + window]).all(axis=1)
