@@ -85,40 +85,67 @@ class SuffixSorter:
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension from ``a`` and ``b``, at most ``width``."""
-        low, high = np.zeros(len(a), dtype=np.int64), np.full(len(a), self.width)
-        while (open_ := low < high).any():
+        found = np.full(len(a), self.width)
+        open_ = np.flatnonzero(self.hash.spans(a, a + self.width) != self.hash.spans(b, b + self.width))
+        a, b = a[open_], b[open_]
+        low, high = np.zeros(len(a), dtype=np.int64), np.full(len(a), self.width - 1)
+        for _ in range(self.width.bit_length()):
             middle = (low + high + 1) // 2
             same = self.hash.spans(a, a + middle) == self.hash.spans(b, b + middle)
-            low, high = np.where(open_ & same, middle, low), np.where(open_ & ~same, middle - 1, high)
-        return low
-
-    def below(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether the suffix at ``a`` sorts before that at ``b``, and whether they are equal."""
-        common = self.agree(a, b)
-        return self.data[a + common] < self.data[b + common], common == self.width
-
-    def order(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Stable mergesort of all groups at once; ``group`` is non-decreasing."""
-        first = np.searchsorted(group, group)
-        size = np.searchsorted(group, group, "right") - first
-        order, run = np.arange(len(at)), 1
-        while len(size) and run < size.max():
-            local = np.arange(len(at)) - first
-            pair = local // (2 * run) * (2 * run)
-            left = local - pair < run
-            other = first + np.where(left, pair + run, pair)
-            count = np.clip(first + size - other, 0, run)
-            low, high = np.zeros(len(at), dtype=np.int64), count
+            low, high = np.where(same, middle, low), np.where(same, high, np.maximum(middle - 1, low))
+        found[open_] = low
+        return found
+
+    def identical(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the strings at ``a`` and ``b`` have the same bytes."""
+        same = np.ones(len(a), dtype=bool)
+        for i in range(self.width):
+            same &= self.data[a + i] == self.data[b + i]
+        return same
+
+    def repeats(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Mark suffixes that equal an earlier one of their group on ``width`` bytes.
+
+        All groups are mergesorted at once; ``group`` is non-decreasing. A suffix that a
+        merge finds equal to one before it is a repeat and leaves the sort, so many
+        copies of one string cost a few comparisons each.
+        """
+        repeat = np.zeros(len(at), dtype=bool)
+        order, run = np.arange(len(at)), np.arange(len(at)) - np.searchsorted(group, group)
+        while len(order):
+            of = group[order]
+            head = np.flatnonzero(np.concatenate(([True], (of[1:] != of[:-1]) | (run[1:] != run[:-1]))))
+            size = np.diff(np.append(head, len(order)))
+            # Runs 2k and 2k+1 of a group merge; a run without such a neighbour stays as it is.
+            pairs = np.flatnonzero((of[head[1:]] == of[head[:-1]]) & (run[head[:-1]] % 2 == 0) & (run[head[1:]] == run[head[:-1]] + 1))
+            mate = np.zeros(len(head), dtype=np.int64)
+            mate[pairs], mate[pairs + 1] = pairs + 1, pairs
+            count = np.zeros(len(head), dtype=np.int64)
+            count[pairs], count[pairs + 1] = size[pairs + 1], size[pairs]
+            base = head.copy()
+            base[pairs + 1] = head[pairs]
+            part = np.repeat(np.arange(len(head)), size)
+            left, other = run % 2 == 0, head[mate[part]]
+            low, high, twin = np.zeros(len(order), dtype=np.int64), count[part], np.full(len(order), -1)
             while len(busy := np.flatnonzero(low < high)):
                 middle = (low[busy] + high[busy]) // 2
-                less, same = self.below(at[order[other[busy] + middle]], at[order[busy]])
-                ahead = (less & ~same) | (same & ~left[busy])
+                against = order[other[busy] + middle]
+                a, b = at[against], at[order[busy]]
+                common = self.agree(a, b)
+                same = common == self.width
+                twin[busy[same]] = against[same]
+                ahead = np.where(same, ~left[busy], self.data[a + common] < self.data[b + common])
                 low[busy], high[busy] = np.where(ahead, middle + 1, low[busy]), np.where(ahead, high[busy], middle)
-            place = first + pair + (local - pair) % run + low
+            alike = np.flatnonzero((twin >= 0) & ~left)
+            alike = alike[self.identical(at[order[alike]], at[twin[alike]])]
+            repeat[order[alike]] = True
             merged = np.empty_like(order)
-            merged[place] = order
-            order, run = merged, run * 2
-        return order
+            merged[base[part] + np.arange(len(order)) - head[part] + low] = order
+            last = np.maximum.reduceat(run, np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1]))))
+            runs = np.repeat(last, np.diff(np.append(np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1]))), len(of))))
+            stay = ~repeat[merged] & (runs > 1)
+            order, run = merged[stay], (run // 2)[stay]
+        return repeat
 
 
 def repeats_within(rows: pd.DataFrame, width: int = WIDTH) -> pd.DataFrame:
@@ -141,18 +168,12 @@ def repeats_within(rows: pd.DataFrame, width: int = WIDTH) -> pd.DataFrame:
     paired[by_key[:-1]] |= alike
     at, group, fragment, inner = at[paired], group[paired], fragment[paired], inner[paired]
     # Only suffixes that begin alike need comparing: a radix step ahead of the mergesort.
+    # Strings of equal hash start side by side, so the first merges find most repeats.
     begin = sorter.hash.spans(at, at + SEED) + group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    dealt = np.argsort(begin, kind="stable")
+    dealt = np.lexsort((key[paired], begin))
     begin = begin[dealt]
-    group = np.cumsum(np.concatenate(([0], begin[1:] != begin[:-1]))) if len(begin) else group
-    order = sorter.order(at[dealt], group)
-    group, order = group[order], dealt[order]
-    a, b = at[order[:-1]], at[order[1:]]
-    same = (group[:-1] == group[1:]) & (sorter.agree(a, b) == width)
-    for part in np.array_split(np.flatnonzero(same), 1 + same.sum() // 50_000):
-        window = np.arange(width)
-        same[part] = (sorter.data[a[part][:, None] + window] == sorter.data[b[part][:, None] + window]).all(axis=1)
-    repeated = np.sort(order[1:][same])
+    alike = np.cumsum(np.concatenate(([False], begin[1:] != begin[:-1]))) if len(begin) else group
+    repeated = np.sort(dealt[sorter.repeats(at[dealt], alike)])
     cut = np.flatnonzero((np.diff(inner[repeated]) != 1) | (np.diff(fragment[repeated]) != 0)) + 1
     head, tail = (repeated[np.concatenate(([0], cut))], repeated[np.append(cut, len(repeated)) - 1]) if len(repeated) else (repeated, repeated)
     return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[fragment[head]], "start": rows["start"].to_numpy()[fragment[head]] + inner[head], "size": inner[tail] - inner[head] + width})
