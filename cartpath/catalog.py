@@ -68,8 +68,9 @@ def _events_with_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_path_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """One alert per closed purchase path longer than the threshold of the rule in force when its purchase arrived."""
-    return _job(spark, folder).alerts
+    """One alert per closed purchase path longer than the threshold of the rule in force when its purchase arrived. Writes the alerts and the rejected messages as tables."""
+    written = ingest.run_alert_job(spark, _events(spark, folder), _configs(spark, folder), new_work_dir(spark, "alert-job"))
+    return spark.read.parquet(written.alerts_path)
 
 
 def alerts_backfill_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,8 +173,10 @@ def validate_event_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected event and rule message once, with the first rule it breaks."""
-    return parse.rejected_records(_events(spark, folder), _configs(spark, folder))
+    """Every rejected event and rule message once, with the first rule it breaks, as written to a quarantine table."""
+    table = new_work_dir(spark, "quarantine")
+    ingest.quarantine_messages(_events(spark, folder), _configs(spark, folder), table)
+    return spark.read.parquet(table)
 
 
 def purchase_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -556,8 +559,8 @@ def path_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Open paths scored by a logistic model of ending in a purchase."""
-    return models.purchase_propensity(_job(spark, folder).paths)
+    """Open paths scored by a logistic model of a purchase in the coming days."""
+    return models.purchase_propensity(_job(spark, folder).segmented)
 
 
 def next_event_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -567,7 +570,8 @@ def next_event_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel: daily alerts forecast for the next week."""
-    return models.alert_volume_forecast(_job(spark, folder).alerts)
+    job = _job(spark, folder)
+    return models.alert_volume_forecast(job.alerts, job.event_rows)
 
 
 def bot_user_detection(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,21 +170,21 @@ def extract_payload(messages: DataFrame) -> DataFrame:
 
 def classify_config_messages(messages: DataFrame) -> DataFrame:
     """All config messages (replays included) with typed fields and ``reason``."""
-    parsed = messages.withColumn("_json", J.parse_message(F.col("value")))
+    parsed = messages.select("seq", "arrival_ts", "value", J.parse_message(F.col("value")).alias("_json"))
     v = F.col("_json")
     hist = J.field(v, "$.historyPurchaseTimes")
     max_len = J.field(v, "$.maxPurchasePathLength")
-    out = parsed.select(
-        "seq",
-        "arrival_ts",
-        "value",
-        J.is_json_object(F.col("value"), v).alias("_is_object"),
-        J.literal_text(F.col("value"), v, "channel").alias("channel"),
-        J.literal_text(F.col("value"), v, "registerDate").alias("register_date"),
-        J.field_text(v, "$.historyPurchaseTimes").isNotNull().alias("_has_hist"),
-        J.field_text(v, "$.maxPurchasePathLength").isNotNull().alias("_has_max"),
-        J.int32_field(hist).alias("history_purchase_times"),
-        J.int32_field(max_len).alias("max_purchase_path_length"),
+    out = J.barrier(
+        parsed,
+        {
+            "_is_object": J.is_json_object(F.col("value"), v),
+            "channel": J.literal_text(F.col("value"), v, "channel"),
+            "register_date": J.literal_text(F.col("value"), v, "registerDate"),
+            "_has_hist": J.field_text(v, "$.historyPurchaseTimes").isNotNull(),
+            "_has_max": J.field_text(v, "$.maxPurchasePathLength").isNotNull(),
+            "history_purchase_times": J.int32_field(hist),
+            "max_purchase_path_length": J.int32_field(max_len),
+        },
     )
     missing = (
         F.col("channel").isNull()
@@ -200,7 +200,7 @@ def classify_config_messages(messages: DataFrame) -> DataFrame:
             BAD_INTEGER,
         ),
     )
-    return out.withColumn("reason", reason).drop("_is_object", "_has_hist", "_has_max")
+    return out.withColumn("reason", reason).drop("_json", "_is_object", "_has_hist", "_has_max")
 
 
 CONFIG_COLUMNS = (

@@ -42,7 +42,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or an empty one with ``schema`` when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -92,6 +94,19 @@ def run_alert_job(
     return result
 
 
+def quarantine_messages(
+    event_messages: DataFrame, config_messages: DataFrame, quarantine_path: str, strict: bool = False
+) -> None:
+    """Write every rejected message of both topics once, with its reason.
+
+    Strict mode writes nothing and fails when there is a rejected message.
+    """
+    if strict:
+        parse.check_strict(parse.classify_event_messages(event_messages), "event")
+        parse.check_strict(parse.classify_config_messages(config_messages), "config")
+    _overwrite(parse.rejected_records(event_messages, config_messages), quarantine_path)
+
+
 # ---- events ---------------------------------------------------------------------------------
 
 
@@ -224,19 +239,23 @@ def backfill_alerts(
     """Replace the alerts with ``from_ts <= closed_at < to_ts`` by ``recomputed`` ones.
 
     ``recomputed`` are alerts computed over the full history.  Only the day
-    partitions that overlap the range are rewritten; within them, rows
-    outside the range are kept as they were.
+    partitions that overlap the range are read and rewritten; within them, rows
+    outside the range are kept as they were. A day left without alerts is
+    overwritten by an empty partition.
     """
     lo, hi = F.lit(from_ts).cast("timestamp"), F.lit(to_ts).cast("timestamp")
     in_range = (F.col("closed_at") >= lo) & (F.col("closed_at") < hi)
-    days = (utc_date(F.col("closed_at")) >= utc_date(lo)) & (utc_date(F.col("closed_at")) <= utc_date(hi))
-    existing = read_or_empty(spark, alerts_path, ALERTS_TABLE_SCHEMA)
-    kept = existing.filter(days & ~in_range).drop("closed_day")
+    first_day, last_day = (t.astimezone(dt.timezone.utc).date() for t in (from_ts, to_ts))
+    existing = read_or_empty(spark, alerts_path, ALERTS_TABLE_SCHEMA).filter(F.col("closed_day").between(first_day, last_day))
+    kept = existing.filter(~in_range).drop("closed_day")
     fresh = recomputed.filter(in_range).select(*ALERT_COLUMNS)
     # Cut the lineage to the files being replaced before overwriting them.
     combined = kept.unionByName(fresh).withColumn("closed_day", utc_date("closed_at"))
     combined = combined.checkpoint(eager=True)
+    emptied = existing.select("closed_day").distinct().join(combined, "closed_day", "left_anti").collect()
     _overwrite(combined, alerts_path, "closed_day")
+    for row in emptied:
+        _overwrite(combined.drop("closed_day").limit(0), f"{alerts_path}/closed_day={row['closed_day']}")
 
 
 # ---- daily incremental state ---------------------------------------------------------------

@@ -1,8 +1,9 @@
 """Learned and statistical models over paths and events.
 
 * ``purchase_propensity``: logistic regression (Spark ML, trained with
-  distributed gradient steps) that scores each open path's chance of
-  ending in a purchase from its mix of events.
+  distributed gradient steps) that scores each open path's chance of a
+  purchase in the coming days. It learns from paths that were open at
+  earlier moments, whose outcome is known by now.
 * ``next_event_model``: a second-order Markov model per channel, the
   probability of the next event type given the previous two in the path.
 * ``alert_volume_forecast``: per channel, a least-squares fit of daily
@@ -13,6 +14,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -22,27 +25,49 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpath.constants import PURCHASE
+from cartpath.constants import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART, VIEW_PRODUCT
 from cartpath.operators.paths import PATH_KEYS, with_previous_events
 from cartpath.plans.reports import utc_date
+from cartpath.session import checkpoint_dir
 
 START = "START"
-PROPENSITY_FEATURES = ("views", "adds", "removes", "steps", "cart_balance")
-
-
-def propensity_features(paths: DataFrame) -> DataFrame:
-    """Per path: counts before its purchase (if any) and ``label`` 1 when it closed."""
-    closed = F.col("closed_at").isNotNull()
-    steps = F.col("purchase_path_length") - F.when(closed, 1).otherwise(0)
-    return paths.select(
-        *PATH_KEYS,
-        F.col("views").cast("double").alias("views"),
-        F.col("adds").cast("double").alias("adds"),
-        F.col("removes").cast("double").alias("removes"),
-        steps.cast("double").alias("steps"),
-        (F.col("adds") - F.col("removes")).cast("double").alias("cart_balance"),
-        F.col("purchase_path_length").alias("open_length"),
-        closed.cast("double").alias("label"),
+PROPENSITY_FEATURES = ("views", "adds", "removes", "cart_balance", "idle", "age", "earlier_purchases")
+HORIZON_DAYS = 3
+SNAPSHOTS = 5
+
+
+def propensity_snapshots(
+    segmented: DataFrame, end: dt.datetime, horizon_days: int = HORIZON_DAYS, snapshots: int = SNAPSHOTS
+) -> DataFrame:
+    """Every path that was open at a moment, as it looked then.
+
+    The moments are ``end`` and up to ``snapshots`` earlier ones, each a horizon apart.
+    ``label`` is 1 when the path's purchase came within the horizon after the moment and
+    null at ``end``, where that isn't known yet.
+    """
+    moments = F.array(*[F.lit(end - dt.timedelta(days=horizon_days * k)).cast("timestamp") for k in range(snapshots + 1)])
+    seen = segmented.select(*PATH_KEYS, "event_type", "arrival_ts", "closed_at", F.explode(moments).alias("moment")).filter(
+        (F.col("arrival_ts") <= F.col("moment")) & (F.col("closed_at").isNull() | (F.col("closed_at") > F.col("moment")))
+    )
+
+    def count(event_type: str):
+        return F.sum((F.col("event_type") == event_type).cast("double"))
+
+    def log_hours_since(ts):
+        return F.log1p((F.unix_seconds("moment") - F.unix_seconds(ts)) / 3600.0)
+
+    bought = F.col("closed_at") <= F.col("moment") + F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    return seen.groupBy(*PATH_KEYS, "moment").agg(
+        count(VIEW_PRODUCT).alias("views"),
+        count(ADD_TO_CART).alias("adds"),
+        count(REMOVE_FROM_CART).alias("removes"),
+        (count(ADD_TO_CART) - count(REMOVE_FROM_CART)).alias("cart_balance"),
+        log_hours_since(F.max("arrival_ts")).alias("idle"),
+        log_hours_since(F.min("arrival_ts")).alias("age"),
+        # Paths are numbered by the purchases before them.
+        F.log1p(F.col("path_id")).alias("earlier_purchases"),
+        F.count("*").cast("int").alias("open_length"),
+        F.when(F.col("moment") < F.lit(end).cast("timestamp"), F.coalesce(F.max(bought), F.lit(False)).cast("double")).alias("label"),
         # Split by user so that one user's paths never sit on both sides.
         (F.pmod(F.xxhash64("user_id"), F.lit(10)) < 8).alias("train"),
     )
@@ -50,21 +75,20 @@ def propensity_features(paths: DataFrame) -> DataFrame:
 
 def fit_propensity(features: DataFrame):
     assembler = VectorAssembler(inputCols=list(PROPENSITY_FEATURES), outputCol="features")
-    lr = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label")
-    return Pipeline(stages=[assembler, lr]).fit(features.filter(F.col("train")))
-
-
-def purchase_propensity(paths: DataFrame) -> DataFrame:
-    """Open paths scored with the probability of ending in a purchase."""
-    features = propensity_features(paths)
-    model = fit_propensity(features)
-    open_paths = features.filter(F.col("label") == 0)
-    scored = model.transform(open_paths)
-    return scored.select(
-        *PATH_KEYS,
-        F.col("open_length").cast("int").alias("open_length"),
-        vector_to_array(F.col("probability"))[1].alias("purchase_probability"),
-    )
+    lr = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label")
+    return Pipeline(stages=[assembler, lr]).fit(features.filter(F.col("train") & F.col("label").isNotNull()))
+
+
+def purchase_propensity(segmented: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Paths open at the end of the input with the probability of a purchase within the horizon.
+
+    The input must cover more than one horizon, as earlier open paths teach the model.
+    """
+    end = segmented.agg(F.max("arrival_ts")).first()[0].astimezone(dt.timezone.utc)
+    checkpoint_dir(segmented.sparkSession)
+    features = propensity_snapshots(segmented, end, horizon_days).checkpoint()
+    scored = fit_propensity(features).transform(features.filter(F.col("label").isNull()))
+    return scored.select(*PATH_KEYS, "open_length", vector_to_array(F.col("probability"))[1].alias("purchase_probability"))
 
 
 def next_event_contexts(segmented: DataFrame) -> DataFrame:
@@ -104,34 +128,31 @@ def next_event_model(segmented: DataFrame) -> DataFrame:
 FORECAST_DAYS = 7
 
 
-def _forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-    channel = pdf["channel"].iloc[0]
-    pdf = pdf.sort_values("day")
-    first = pdf["day"].min()
-    full = pd.date_range(first, pdf["day"].max(), freq="D")
-    series = pdf.set_index(pd.to_datetime(pdf["day"]))["alerts"].reindex(full, fill_value=0)
-    t = np.arange(len(series), dtype=float)
-    dow = np.array([d.dayofweek for d in series.index])
+def _forecast(daily: pd.DataFrame, first: dt.date, last: dt.date) -> pd.DataFrame:
+    days = pd.date_range(first, last, freq="D")
+    series = daily.set_index(pd.to_datetime(daily["day"]))["alerts"].reindex(days, fill_value=0)
+
+    def design(t, dates):
+        weekdays = [(dates.dayofweek == k).astype(float) for k in range(1, 7)]
+        return np.column_stack([np.ones(len(t)), t, *weekdays])
 
-    def design(t_values, dow_values):
-        cols = [np.ones_like(t_values), t_values]
-        cols += [(dow_values == k).astype(float) for k in range(1, 7)]
-        return np.column_stack(cols)
+    coef, *_ = np.linalg.lstsq(design(np.arange(len(days)), days), series.to_numpy(dtype=float), rcond=None)
+    week = pd.date_range(days[-1] + pd.Timedelta(days=1), periods=FORECAST_DAYS, freq="D")
+    expected = design(np.arange(len(days), len(days) + FORECAST_DAYS), week) @ coef
+    return pd.DataFrame({"channel": daily["channel"].iloc[0], "day": week.date, "forecast_alerts": np.clip(expected, 0, None)})
 
-    coef, *_ = np.linalg.lstsq(design(t, dow), series.to_numpy(dtype=float), rcond=None)
-    future = pd.date_range(series.index[-1] + pd.Timedelta(days=1), periods=FORECAST_DAYS, freq="D")
-    tf = np.arange(len(series), len(series) + FORECAST_DAYS, dtype=float)
-    pred = np.clip(design(tf, np.array([d.dayofweek for d in future])) @ coef, 0, None)
-    return pd.DataFrame({"channel": channel, "day": future.date, "forecast_alerts": pred})
 
+def alert_volume_forecast(alerts: DataFrame, events: DataFrame) -> DataFrame:
+    """Daily alerts per channel for the week after the last day of ``events``.
 
-def alert_volume_forecast(alerts: DataFrame) -> DataFrame:
-    """Daily alerts per channel for the week after the last observed day."""
+    Days of the input on which a channel raised no alert count as zero.
+    """
+    first, last = events.agg(F.min(utc_date("arrival_ts")), F.max(utc_date("arrival_ts"))).first()
     daily = alerts.groupBy("channel", utc_date("closed_at").alias("day")).agg(
         F.count("*").cast("double").alias("alerts")
     )
     return daily.groupBy("channel").applyInPandas(
-        _forecast, "channel string, day date, forecast_alerts double"
+        lambda rows: _forecast(rows, first, last), "channel string, day date, forecast_alerts double"
     )
 
 

@@ -173,16 +173,54 @@ def test_next_event_model_beats_uniform_on_held_out_users(spark, folder):
     assert loglik / len(test) > math.log(1 / len(types))
 
 
+def test_propensity_separates_unseen_users_who_buy_from_those_who_do_not(spark, data_dir):
+    import datetime as dt
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from cartpath.plans import models
+    from cartpath.plans.replay import PathJob
+
+    segmented = PathJob.from_folder(spark, f"{data_dir}/sf0.01").segmented
+    end = segmented.agg(F.max("arrival_ts")).first()[0].astimezone(dt.timezone.utc)
+    known = models.propensity_snapshots(segmented, end).cache()
+    unseen = models.fit_propensity(known).transform(known.filter(~F.col("train") & F.col("label").isNotNull()))
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(unseen) > 0.65
+    known.unpersist()
+
+
 def test_propensity_scores_are_probabilities(spark, folder):
     got = catalog.purchase_propensity_model(spark, folder).collect()
     assert got and all(0.0 <= r["purchase_probability"] <= 1.0 for r in got)
 
 
-def test_forecast_has_a_week_per_channel(spark, folder):
-    got = catalog.alert_volume_forecast(spark, folder).collect()
-    per = Counter(r["channel"] for r in got)
-    assert set(per.values()) == {7}
-    assert all(r["forecast_alerts"] >= 0 for r in got)
+def test_forecast_covers_the_same_coming_week_for_every_channel(spark):
+    import datetime as dt
+
+    from cartpath.plans import models
+
+    def day(n):
+        return dt.datetime(2026, 3, n, 12, tzinfo=dt.timezone.utc)
+
+    events = spark.createDataFrame([(day(2),), (day(29),)], "arrival_ts timestamp")
+    alerts = spark.createDataFrame([("WEB", day(n)) for n in range(2, 30)] + [("POS", day(5))], "channel string, closed_at timestamp")
+    got = models.alert_volume_forecast(alerts, events).collect()
+    week = {dt.date(2026, 3, 30) + dt.timedelta(days=k) for k in range(7)}
+    for channel in ("WEB", "POS"):
+        assert {r["day"] for r in got if r["channel"] == channel} == week
+    assert all(abs(r["forecast_alerts"] - 1) < 1e-6 for r in got if r["channel"] == "WEB")
+    assert sum(r["forecast_alerts"] for r in got if r["channel"] == "POS") < 1
+
+
+def test_path_profiles_without_a_closed_path_are_empty(spark):
+    from cartpath.plans import analytics
+    from cartpath.plans.replay import PathJob
+    from tests.messages import Topics
+
+    t = Topics()
+    t.views(3, user="browser")
+    assert analytics.path_profile_clusters(PathJob(*t.frames(spark)).paths).count() == 0
 
 
 def test_collected_and_sorted_paths_laws(spark, folder):

@@ -81,6 +81,30 @@ def test_backfill_replaces_only_the_range(spark, scratch_dir):
     assert stored.count() == alerts.count()
 
 
+def test_backfill_clears_a_day_that_ends_up_without_alerts(spark, scratch_dir):
+    events, configs = small_topics().frames(spark)
+    alerts = PathJob(events, configs).alerts
+    table = f"{scratch_dir}/alerts"
+    ingest.write_alerts_table(alerts, table)
+    lo, hi = T0, T0 + dt.timedelta(days=1)
+    outside = alerts.filter(F.col("closed_at") >= F.lit(hi))
+    assert 0 < outside.count() < alerts.count()
+    ingest.backfill_alerts(spark, outside, table, lo, hi)
+    assert rows(spark.read.parquet(table).select(*ALERT_COLUMNS)) == rows(outside)
+
+
+def test_quarantine_is_written_and_strict_mode_fails(spark, scratch_dir):
+    t = Topics()
+    t.config()
+    t.views(2)
+    bad = t.event(value="{")
+    events, configs = t.frames(spark)
+    ingest.quarantine_messages(events, configs, f"{scratch_dir}/rejected")
+    assert [(r["source"], r["seq"]) for r in spark.read.parquet(f"{scratch_dir}/rejected").collect()] == [("event", bad)]
+    with pytest.raises(RejectedMessageError):
+        ingest.quarantine_messages(events, configs, f"{scratch_dir}/strict", strict=True)
+
+
 def test_daily_merge_matches_batch_and_reruns(spark, scratch_dir):
     events, configs = small_topics().frames(spark)
     job = PathJob(events, configs)
