@@ -61,15 +61,16 @@ def link_replies(messages: DataFrame) -> DataFrame:
     before = lambda name: F.when(F.struct(F.col(f"{name}.sent"), F.col(f"{name}.message_id")) < F.struct("sent", "message_id"), F.col(f"{name}.message_id"))
     parents = found.select("message_id", F.coalesce(before("close"), before("any")).alias("parent_id")).where("parent_id is not null")
 
-    # Each round doubles how far a message looks up its chain of answers.
-    paths = parsed.select("message_id").join(parents, "message_id", "left").select(
-        "message_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("depth")
+    # Each round doubles how far a message looks up its chain of answers; one that has found the start leaves.
+    linked = parsed.select("message_id").join(parents, "message_id", "left")
+    paths = linked.select(
+        "message_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("depth"), F.col("parent_id").isNull().alias("done")
     ).checkpoint()
-    total = -1
-    while (now := paths.agg(F.sum("depth")).first()[0] or 0) != total:
-        total = now
-        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        paths = paths.join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth")).checkpoint()
-    return parsed.join(paths, "message_id").join(parents, "message_id", "left").select(
+    climbing, paths = paths.where("not done"), paths.where("done")
+    while not climbing.isEmpty():
+        above = paths.unionByName(climbing).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), "done")
+        climbed = climbing.drop("done").join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "done").checkpoint()
+        climbing, paths = climbed.where("not done"), paths.unionByName(climbed.where("done"))
+    return parsed.join(paths.drop("done"), "message_id").join(parents, "message_id", "left").select(
         F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", "sent", "author", "text"
     )

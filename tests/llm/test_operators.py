@@ -169,3 +169,10 @@ def test_quotes_link_replies(spark):
     found = rows(quote_links.link_replies(spark.createDataFrame(mail, "message_id long, sent long, author string, text string")).select("message_id", "parent_id", "conversation_id", "depth", "text"))
     assert [tuple(found[i])[1:4] for i in range(1, 9)] == [(None, 1, 0), (1, 1, 1), (2, 1, 2), (None, 4, 0), (4, 4, 1), (5, 4, 2), (None, 7, 0), (None, 8, 0)]
     assert found[3]["text"] == "Good"
+
+
+def test_a_long_chain_of_answers_is_one_conversation(spark):
+    mail = [(i, i, "a", f"> word {i - 1}\nword {i}" if i else "word 0") for i in range(70)]
+    found = quote_links.link_replies(spark.createDataFrame(mail, "message_id long, sent long, author string, text string"))
+    assert sorted((r["depth"], r["conversation_id"]) for r in found.collect()) == [(i, 0) for i in range(70)]
+    assert quote_links.link_replies(spark.createDataFrame([], "message_id long, sent long, author string, text string")).count() == 0
