@@ -1,12 +1,17 @@
-"""Remove passages of several lines that other documents already hold.
-
-A text's lines are cut into chunks where a rolling hash over the last two line hashes is
-smaller than its neighbours, so chunks have two lines or more and a passage moved to other
-line numbers is cut in the same places. A line
-of ``LONG_LINE`` or more words is a paragraph stored without breaks and is a chunk of
-its own. A chunk of several lines, or such a paragraph, that occurs more than once in
-the corpus stays where it comes first (smallest doc_id, then position). Every other copy
-is compared with that first one byte by byte and removed if equal.
+"""Remove passages of whole lines that other documents already hold.
+
+Two kinds of passages are looked up in the corpus:
+
+- From every line on, and up to every line, the shortest run of lines with
+  ``PASSAGE_WORDS`` or more words. A repeated passage of that many words is made up of
+  such runs wherever it stands, so it is found whole.
+- Chunks of two lines or more, which also find passages of fewer words. A text is cut
+  where a rolling hash over the last two line hashes is smaller than its neighbours, so a
+  passage moved to other line numbers is cut in the same places.
+
+A passage that occurs more than once stays where it comes first (smallest doc_id, then
+position). The lines of every other copy are compared with the lines of that first one
+byte by byte and removed if equal. Repeats are judged on the input, not on what is left.
 """
 
 from __future__ import annotations
@@ -20,12 +25,12 @@ from cartpath.llm.hashing import PrefixHash, mix, text_blocks
 from cartpath.llm.tables import read_table
 from cartpath.session import checkpoint_dir
 
-LONG_LINE = 50
+PASSAGE_WORDS = 50
 CHUNKS = "doc_id long, start int, size int, h1 long, h2 long"
 
 
 def _chunks(batches):
-    """Chunks that may be removed: byte start, bytes without the last newline, and two hashes."""
+    """Passages that may be removed: byte start, bytes without the last newline, and two hashes."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, data, starts in text_blocks(batch.column(1).to_pylist()):
@@ -38,14 +43,21 @@ def _chunks(batches):
             lines = one.spans(begins, ends)
             new_text = np.isin(begins, starts)
             rolled = mix(lines + np.where(new_text, np.uint64(0), np.roll(lines, 1)) * np.uint64(3))
-            long = words >= LONG_LINE
+            long = words >= PASSAGE_WORDS
             after = np.where(np.roll(new_text, -1), np.uint64(2**64 - 1), np.roll(rolled, -1))
             cut = new_text | long | np.roll(long, 1) | (rolled < np.roll(rolled, 1)) & (rolled <= after)
             head = np.flatnonzero(cut)
             tail = np.append(head[1:], len(begins)) - 1
             full = np.concatenate(([0], np.cumsum(words > 0)))
-            keep = (full[tail + 1] - full[head] >= 2) | long[head]
-            a, b = begins[head[keep]], ends[tail[keep]]
+            keep = full[tail + 1] - full[head] >= 2
+            line, total = np.arange(len(begins)), np.concatenate(([0], np.cumsum(words)))
+            until = np.searchsorted(total, total[:-1] + PASSAGE_WORDS) - 1
+            since = np.searchsorted(total, total[1:] - PASSAGE_WORDS, "right") - 1
+            head, tail = np.concatenate((head[keep], line, since)), np.concatenate((tail[keep], until, line))
+            of = np.append(np.cumsum(new_text), -1)
+            inside = (head >= 0) & (of[head] == of[tail])
+            head, tail = np.divmod(np.unique(head[inside] * len(line) + tail[inside]), len(line))
+            a, b = begins[head], ends[tail]
             text = np.searchsorted(starts, a, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[first + text], pa.int64()), pa.array(a - starts[text], pa.int32()), pa.array(b - a, pa.int32()), pa.array(one.spans(a, b).view(np.int64)), pa.array(two.spans(a, b).view(np.int64))],
@@ -53,30 +65,54 @@ def _chunks(batches):
             )
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, size`` of every later copy of a chunk, in bytes of the text."""
+def _marked_lines(batches):
+    """Lines of each text inside its marks, with the place of the line they repeat.
+
+    A mark without a source covers lines that others repeat; their place is their own.
+    """
+    for batch in batches:
+        rows = []
+        for doc, text, marks in zip(*(c.to_pylist() for c in batch.columns)):
+            marks.sort(key=lambda m: m["start"])
+            copied = kept = 0
+            for m in marks:
+                copy = m["source"] is not None
+                at, end = max(m["start"], copied if copy else kept), min(m["start"] + m["size"], len(text))
+                while at <= end:
+                    stop = text.find(b"\n", at)
+                    stop = len(text) if stop < 0 else stop
+                    rows.append((doc, at, copy, m["source"] if copy else doc, m["source_start"] + at - m["start"], text[at:stop]))
+                    at = stop + 1
+                copied, kept = (max(at, copied), kept) if copy else (copied, max(at, kept))
+        kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], ["doc_id", "start", "copy", "source", "source_start", "line"])
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, size`` of every line in a later copy of a passage, in bytes of the text."""
     key = ["h1", "h2", "size"]
     data = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("doc_id is not null and text is not null")
     chunks = data.mapInArrow(_chunks, CHUNKS)
     again = chunks.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1").drop("n")
-    marked = chunks.join(again, key).checkpoint()
-    by_text = marked.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size", "h1", "h2", "first")).alias("marks"))
-    bodies = data.join(by_text, "doc_id").select("doc_id", "text", F.explode("marks").alias("m")).select(
-        "doc_id", "m.*", F.substring("text", F.col("m.start") + 1, F.col("m.size")).alias("body")
-    )
-    is_first = F.struct("doc_id", "start") == F.col("first")
-    originals = bodies.where(is_first).groupBy(*key).agg(F.first("body").alias("original"))
-    return bodies.where(~is_first).join(originals, key).where("body = original").select("doc_id", "start", "size")
+    copies = chunks.join(again, key).where(F.struct("doc_id", "start") != F.col("first")).select(
+        "doc_id", "start", "size", F.col("first.doc_id").alias("source"), F.col("first.start").alias("source_start")
+    ).checkpoint()
+    begin, end = F.min("source_start"), F.max(F.col("source_start") + F.col("size"))
+    sources = copies.groupBy(F.col("source").alias("doc_id")).agg(begin.alias("start"), (end - begin).alias("size"), F.lit(None).cast("long").alias("source"), begin.alias("source_start"))
+    by_text = copies.unionByName(sources).groupBy("doc_id").agg(F.collect_set(F.struct("start", "size", "source", "source_start")).alias("marks"))
+    lines = data.join(by_text, "doc_id").select("doc_id", "text", "marks").mapInArrow(_marked_lines, "doc_id long, start int, copy boolean, source long, source_start int, line binary")
+    originals = lines.where("not copy").select("source", "source_start", "line")
+    return lines.where("copy").join(originals, ["source", "source_start", "line"], "left_semi").select("doc_id", "start", F.octet_length("line").alias("size"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with later copies of chunks cut out of ``text``, plus ``n_removed`` bytes.
+    """``docs`` with later copies of passages cut out of ``text``, plus ``n_removed`` bytes.
 
     All columns and rows stay. Null texts and rows with a null doc_id are left as they are.
     Rows that repeat a doc_id count as one document.
     """
     checkpoint_dir(docs.sparkSession)
-    cuts = repeated_chunks(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("__cuts"))
+    cuts = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("__cuts"))
     data = F.col("text").cast("binary")
     ends = F.concat(F.array(F.lit(0)), F.transform("__cuts", lambda c: c["start"] + c["size"] + 1))
     begins = F.concat(F.transform("__cuts", lambda c: c["start"]), F.array(F.octet_length("text") + 1))

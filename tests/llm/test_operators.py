@@ -110,6 +110,17 @@ def test_repeated_line_chunks_leave_one_copy(docs, texts, empty):
     assert line_chunks.drop_repeated_chunks(empty).count() == 0
 
 
+@pytest.mark.parametrize("lines", [1, 2, 3, 4, 6, 8])
+def test_repeated_passages_of_few_lines_go_whole(spark, lines):
+    shared = [prose(100 + i, 30 * lines, 30) for i in range(10)]
+    around = [prose(200 + i, 120, 30) for i in range(40)]
+    made = [f"{around[2 * i]}\n{shared[i % 10]}\n{around[2 * i + 1]}" for i in range(20)]
+    found = rows(line_chunks.drop_repeated_chunks(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")))
+    for i in range(20):
+        gone = i >= 10 and lines > 1
+        assert found[i]["text"] == (f"{around[2 * i]}\n{around[2 * i + 1]}" if gone else made[i])
+
+
 def test_packing_keeps_every_token_once(docs, texts, empty):
     import os
 
