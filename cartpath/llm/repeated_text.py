@@ -64,7 +64,7 @@ def _fragments(width: int):
                 # A seed position is one that is the least of some window over it.
                 padded = np.concatenate((np.zeros(seeds - 1, dtype=np.uint64), least, np.zeros(seeds - 1, dtype=np.uint64)))
                 at = np.flatnonzero(_sliding(padded, seeds, np.maximum)[: len(hashes)] == hashes)
-                twice = at[:-1][(hashes[at[1:]] == hashes[at[:-1]]) & (np.diff(at) < seeds)]
+                twice = at[:-1][(hashes[at[1:]] == hashes[at[:-1]]) & (np.diff(at) <= seeds)]
                 inner = np.searchsorted(twice, end - 1 + seeds) > np.searchsorted(twice, begin)
                 doc = text[begin]
                 spans = PrefixHash(data, second=True).spans(begin, end + width - 1)

@@ -41,6 +41,16 @@ def rows(df):
     return {r[0]: r for r in df.collect()}
 
 
+def test_repeated_text_finds_lines_of_every_period(spark):
+    lines = [(prose(400 + n, 60, 60)[: n - 1] + "\n") for n in range(1, 102)]
+    docs = spark.createDataFrame([(n, line * (2 + 300 // n)) for n, line in enumerate(lines, 1)], "doc_id long, text string")
+    found = rows(repeated_text.remove_repeated_text(docs))
+    for n, line in enumerate(lines, 1):
+        text = line * (2 + 300 // n)
+        # The first string of each phase stays first, so all behind one period repeats.
+        assert bytes(found[n]["kept"]).decode() == (text[:n] if len(text) >= n + 100 else text)
+
+
 def test_repeated_text_matches_a_scan_of_all_strings(docs, texts, empty):
     found, seen = rows(repeated_text.remove_repeated_text(docs)), set()
     for i, text in enumerate(texts):
