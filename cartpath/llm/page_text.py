@@ -4,8 +4,8 @@ Markup is stripped into lines, one per block element. Lines of menus, forms, adv
 notices, comments and other page furniture hold no text of the article, so they weigh
 nothing, and on a page that marks its article, neither does anything outside it. Text
 lengths are summed over a sliding window of lines. The article begins where the sums
-surge from nothing and ends where they dive back; of several such stretches the one with
-the most text wins. Its lines are kept whole.
+surge from nothing and ends where they dive back. An advert or a list of links may part it
+into several such stretches; each with enough text is kept, its lines whole.
 """
 
 from __future__ import annotations
@@ -95,11 +95,8 @@ def main_text(html: str | None) -> str:
     if marked:
         stretches = [(surges[0], dives[-1])]
     else:
-        stretches = sorted(zip(surges, dives), key=lambda s: -weights[s[0] : s[1]].sum())[:1]
-    begin, end = stretches[0]
-    if not marked and weights[begin:end].sum() < SURGE:
-        begin, end = 0, len(weights)
-    return " ".join(text for (text, *_), weight in zip(parser.lines[begin:end], weights[begin:end]) if weight)
+        stretches = [(a, b) for a, b in zip(surges, dives) if weights[a:b].sum() >= SURGE] or [(0, len(weights))]
+    return " ".join(parser.lines[i][0] for a, b in stretches for i in range(a, min(b, len(weights))) if weights[i])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -176,6 +176,7 @@ def test_rule_ensemble_on_held_out_labels(spark, data_dir, empty):
         ("<nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>One\n two<br><p>x<div class='ad'>Buy</div><p>y</article><footer>f</footer>", "A & B One two x y"),
         ("<div class=sidebar>s</div><div>" + "long text " * 20 + "</div><script>var a='<p>'</script>", ("long text " * 20).strip()),
         ("<p", ""),
+        ("<p>" + "first part " * 20 + "<div class=ad><p>Buy<p>this<p>now</div><p>" + "second " * 20, ("first part " * 20 + "second " * 20).strip()),
     ],
 )
 def test_main_text(html, text):
