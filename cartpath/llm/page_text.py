@@ -6,11 +6,15 @@ nothing, and on a page that marks its article, neither does anything outside it.
 lengths are summed over a sliding window of lines. The article begins where the sums
 surge from nothing and ends where they dive back. An advert or a list of links may part it
 into several such stretches; each with enough text is kept, its lines whole.
+
+Elements end where HTML ends them, also without an end tag, so furniture that is never
+closed hides no more than its own text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,6 +29,23 @@ SURGE = 80
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i ins del kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg canvas menu dialog".split())
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+ENDS_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+TABLE_PARTS = frozenset("caption colgroup table tbody td tfoot th thead tr".split())
+SCOPE = frozenset("html table td th caption button object template marquee applet".split())
+#: Start tags that end an open element of the same kind, and the elements that shield it.
+ENDS_PEERS = {
+    "li": ({"li"}, SCOPE | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, SCOPE | {"dl"})),
+    **dict.fromkeys(("option", "optgroup"), ({"option"}, SCOPE | {"select", "datalist"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "caption"}, {"table"})),
+    "tr": ({"tr", "caption", "colgroup"}, {"table"}),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "caption", "colgroup"}, {"table"})),
+    "a": ({"a"}, SCOPE),
+    "button": ({"button"}, SCOPE - {"button"}),
+}
 FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|related|newsletter|subscribe|popup|modal|footer)(?:$|[\s_-])",
     re.I,
@@ -38,41 +59,84 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool, bool]] = []
         self.held: list[str] = []
-        self.skipped: list[str] = []
-        self.article = 0
+        self.open: list[tuple[str, bool]] = []
+        self.count: Counter[str] = Counter()
+        self.hidden = 0
+
+    @property
+    def article(self) -> bool:
+        return self.count["article"] + self.count["main"] > 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
         self.held = []
         if text:
-            self.lines.append((text, not self.skipped, self.article > 0))
+            self.lines.append((text, not self.hidden, self.article))
+
+    def remove(self, at: int) -> None:
+        tag, furniture = self.open[at]
+        if furniture or tag not in INLINE:
+            self.flush()
+        del self.open[at]
+        self.count[tag] -= 1
+        self.hidden -= furniture
+
+    def end(self, tags: set[str], shields: frozenset[str] | set[str]) -> None:
+        """End the innermost open element of ``tags`` and all inside it, unless a shield lies between."""
+        if not any(self.count[tag] for tag in tags):
+            return
+        for at in range(len(self.open) - 1, -1, -1):
+            tag = self.open[at][0]
+            if tag in tags:
+                while len(self.open) > at:
+                    self.remove(len(self.open) - 1)
+                return
+            if tag in shields:
+                return
+
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.remove(len(self.open) - 1)
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.flush()
+        if tag == "body":
+            self.end({"head"}, set())
+        elif tag not in HEAD_CONTENT:
+            self.end_head()
+        if tag in ENDS_PEERS:
+            self.end(*ENDS_PEERS[tag])
+        if tag in ENDS_P:
+            self.end({"p"}, SCOPE)
         if tag in VOID:
             return
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        if tag in FURNITURE or tag == "header" and not self.article or tag not in ("html", "body", "article", "main") and FURNITURE_NAME.search(named):
+        furniture = tag in FURNITURE or tag == "header" and not self.article or tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(named))
+        if furniture:
             self.flush()
-            self.skipped = [tag]
-        elif tag in ("article", "main"):
-            self.article += 1
+        self.open.append((tag, furniture))
+        self.count[tag] += 1
+        self.hidden += furniture
 
     def handle_endtag(self, tag):
-        if tag not in INLINE or self.skipped[:1] == [tag]:
+        if tag not in INLINE:
             self.flush()
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-        elif tag in ("article", "main"):
-            self.article = max(0, self.article - 1)
+        if tag in ("html", "body") or not self.count[tag]:
+            return
+        if tag in INLINE:
+            # A text style that ends inside a block it does not hold leaves the block open.
+            at = len(self.open) - 1
+            while self.open[at][0] in INLINE and self.open[at][0] != tag:
+                at -= 1
+            if self.open[at][0] != tag:
+                self.remove(max(i for i in range(at) if self.open[i][0] == tag))
+                return
+        self.end({tag}, {"table"} if tag in TABLE_PARTS else SCOPE)
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         self.held.append(data)
 
 

@@ -177,6 +177,11 @@ def test_rule_ensemble_on_held_out_labels(spark, data_dir, empty):
         ("<div class=sidebar>s</div><div>" + "long text " * 20 + "</div><script>var a='<p>'</script>", ("long text " * 20).strip()),
         ("<p", ""),
         ("<p>" + "first part " * 20 + "<div class=ad><p>Buy<p>this<p>now</div><p>" + "second " * 20, ("first part " * 20 + "second " * 20).strip()),
+        ("<html><head><title>t</title><body><p>Story", "Story"),
+        ("<head><meta charset=utf-8><title>t</title><p>Story", "Story"),
+        ("<head><title>t</title>Story", "Story"),
+        ("<article><p class=ad>Buy<p>Story <b>goes</b> on<ul><li class=menu>Home<li>Item</ul><ul><li class=menu>Home</ul>End</article>", "Story goes on Item End"),
+        ("<article><div><span class=ad>Buy</div><table><tr class=promo><td>Buy<tr><td>Cell</table><b><div class=ad>Buy</b> more</div>End", "Cell End"),
     ],
 )
 def test_main_text(html, text):
