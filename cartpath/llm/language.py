@@ -23,7 +23,7 @@ FEATURES = 1 << 15
 SAMPLE_PER_LANGUAGE = 1_500
 EPOCHS = 3
 UNKNOWN = "und"
-MIN_LIFT = 1.2
+MIN_SCORE = 0.5
 
 
 def ngram_slots(text: str) -> np.ndarray:
@@ -160,7 +160,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in a language that the labels know; missing labels are filled in.
 
-    Texts without letters go, and those whose best language is hardly likelier than chance.
+    Texts without letters go, and those whose best language is no likelier than all others
+    together.
     """
     model = train_language_model(docs)
     columns = docs.columns
@@ -170,6 +171,6 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
             found = [model.predict(t) for t in batch.column("text").to_pylist()]
             langs = [known or best for known, (best, _) in zip(batch.column("lang").to_pylist(), found)]
             batch = batch.set_column(batch.schema.get_field_index("lang"), "lang", pa.array(langs, pa.string()))
-            yield batch.filter(pa.array([best != UNKNOWN and score * len(model.languages) >= MIN_LIFT for best, score in found], pa.bool_()))
+            yield batch.filter(pa.array([best != UNKNOWN and score > MIN_SCORE for best, score in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema).select(*columns)

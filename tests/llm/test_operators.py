@@ -160,6 +160,17 @@ def test_language_model_on_held_out_rows(spark, data_dir, empty):
     assert language.train_language_model(empty).predict("text") == ("und", 0.0)
 
 
+def test_language_stage_keeps_one_language_and_drops_unknown_ones(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    english = docs.where("lang = 'en'").limit(50)
+    assert language.in_known_language(spark, english, "").count() == 50
+    foreign = ["Το κείμενο αυτό είναι γραμμένο σε άλλη γλώσσα", "这是一个用另一种语言写的文本", "Этот текст написан на другом языке"]
+    mixed = docs.where("lang is not null").unionByName(spark.createDataFrame([(-i, t, None) for i, t in enumerate(foreign, 1)], docs.schema))
+    kept = language.in_known_language(spark, mixed, "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() > 0.99 * docs.where("lang is not null").count()
+
+
 def test_rule_ensemble_on_held_out_labels(spark, data_dir, empty):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labelled = quality_model.text_statistics(docs).join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id")
