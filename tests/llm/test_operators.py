@@ -209,6 +209,16 @@ def test_quotes_link_replies(spark):
     assert found[3]["text"] == "Good"
 
 
+def test_trimmed_and_interleaved_quotes_link_replies(spark):
+    # Mail made up for this test.
+    mail = [
+        (1, 1, "a", "Hello all\nShall we meet?\nBring the maps"), (2, 2, "b", "Hello all\nThe hall is free\nIt has a stove"),
+        (3, 3, "c", "> Shall we meet?\nYes"), (4, 4, "d", "> Bring the maps\nI will\n> The hall is free\n> It has a stove\nFine"), (5, 5, "e", "> Never said\nhm"),
+    ]
+    found = rows(quote_links.link_replies(spark.createDataFrame(mail, "message_id long, sent long, author string, text string")).select("message_id", "parent_id", "conversation_id", "depth"))
+    assert [tuple(found[i])[1:] for i in range(1, 6)] == [(None, 1, 0), (None, 2, 0), (1, 1, 1), (2, 2, 1), (None, 5, 0)]
+
+
 def test_a_long_chain_of_answers_is_one_conversation(spark):
     mail = [(i, i, "a", f"> word {i - 1}\nword {i}" if i else "word 0") for i in range(70)]
     found = quote_links.link_replies(spark.createDataFrame(mail, "message_id long, sent long, author string, text string"))
