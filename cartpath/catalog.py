@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartpath.constants import PURCHASE
 from cartpath.operators import parse, paths, results, rules, watermarks
 from cartpath.operators.configs import attach_config, config_asof_events, config_changes, latest_config
-from cartpath.plans import analytics, ingest, models, reports, rules_apply
+from cartpath.plans import analytics, assists, ingest, models, reconciliation, reports, rules_apply
 from cartpath.plans.replay import PathJob
 from cartpath.session import new_work_dir
 from cartpath.sources.topics import (
@@ -578,3 +578,16 @@ def bot_user_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Users with an extreme event rate and few purchases."""
     return models.bot_users(_typed_events(spark, folder))
 
+
+# ---- alerts against the retained topic, and across channels ------------------------------
+
+
+def alert_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: recomputed and retained alerts, and how many are missing, differ or are extra."""
+    live = read_alert_messages(spark, table_path(folder, "live_alert_messages"))
+    return reconciliation.reconcile_alerts(_job(spark, folder).alerts, results.clean_alerts(live))
+
+
+def cross_channel_assists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of channels: purchases on one within a week after the same user's events on the other."""
+    return assists.cross_channel_assists(parse.accepted_event_rows(_events(spark, folder)))

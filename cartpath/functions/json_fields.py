@@ -61,16 +61,33 @@ def field_text(parsed: Column, path: str) -> Column:
     return field(parsed, path, "string")
 
 
+def number_literal(value: Column, name: str) -> Column:
+    """The number that the message writes for a top-level field; null when not found.
+
+    Texts are blanked first, except the field's own name. Where the name follows, the
+    brackets opened and closed before it tell how deep it lies.
+    """
+    bare = F.regexp_replace(value, rf'("{name}")(?=\s*:)|"(?:[^"\\]|\\.)*+"', "$1")
+    parts = F.split(bare, rf'"{name}"\s*:\s*', -1)
+
+    def is_top(i: Column) -> Column:
+        before = F.array_join(F.slice(parts, F.lit(1), i), "")
+        return F.regexp_count(before, F.lit(r"[{\[]")) - F.regexp_count(before, F.lit(r"[}\]]")) == 1
+
+    top = F.filter(F.sequence(F.lit(1), F.size(parts)), lambda i: (i < F.size(parts)) & is_top(i))
+    return F.nullif(F.regexp_extract(F.get(parts, F.get(top, F.lit(0))), "^-?[0-9][-+.0-9eE]*", 0), F.lit(""))
+
+
 def literal_text(value: Column, parsed: Column, name: str) -> Column:
     """A top-level field as text, with a number exactly as the message writes it.
 
-    A parsed ``1.50`` has lost its zero, so where the text looks like a number, the
-    literal of the same value is taken from the message.
+    A parsed ``1.50`` has lost its zero, so a number that isn't a plain integer is read
+    from the message itself. Text fields and nested fields are never touched by this.
     """
-    text = field_text(parsed, f"$.{name}")
-    literals = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
-    same = F.filter(literals, lambda x: x.try_cast("double") == text.try_cast("double"))
-    return F.when(F.regexp_like(text, F.lit(r"^-?[0-9.]+(E-?[0-9]+)?$")), F.coalesce(F.get(same, 0), text)).otherwise(text)
+    v = field(parsed, f"$.{name}")
+    text = F.try_variant_get(v, "$", "string")
+    rewritten = F.regexp_like(text, F.lit(r"^-?[0-9.]+(E-?[0-9]+)?$")) & (json_kind(v) != "STRING") & ((json_kind(v) != "BIGINT") | (text == "0"))
+    return F.when(rewritten, F.coalesce(number_literal(value, name), text)).otherwise(text)
 
 
 def present(parsed: Column, path: str) -> Column:
@@ -135,11 +152,13 @@ def bigint_field(v: Column) -> Column:
 
 
 def money_field(v: Column) -> Column:
-    """A JSON number with at most two decimals that fits DECIMAL(18,2), exactly."""
-    return F.when(
-        F.regexp_like(json_kind(v), F.lit(_MONEY_TYPES)),
-        F.try_variant_get(v, "$", "decimal(18,2)"),
-    )
+    """A JSON number with at most two decimals that fits DECIMAL(18,2), exactly.
+
+    The value counts, not its spelling: ``1.230`` is 1.23, ``5e2`` is 500 and ``1.234`` is null.
+    """
+    exact = F.try_variant_get(v, "$", "decimal(18,2)")
+    from_exponent = (json_kind(v) == "DOUBLE") & (exact.cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.when(F.regexp_like(json_kind(v), F.lit(_MONEY_TYPES)) | from_exponent, exact)
 
 
 def barrier(df, fields: dict[str, Column]):

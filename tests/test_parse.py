@@ -171,3 +171,33 @@ def test_kafka_positions_are_unique_across_partitions(spark):
     found = kafka_messages(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, key binary, value binary"))
     assert found.select("seq").distinct().count() == len(records)
     assert [r["topic_partition"] for r in found.where("topic_partition = 11").orderBy("seq").collect()] == [11] * 3
+
+
+# Made-up ids: the message's own field, whatever other fields and texts say.
+@pytest.mark.parametrize(
+    "message, user",
+    [
+        ('{"data":{"userId":7.0},"userId":"7"', "7"),
+        ('{"userId":"7.0","data":{"userId":7}', "7.0"),
+        ('{"data":{"userId":1.5},"userId":1.50', "1.50"),
+        ('{"data":[{"userId":1.5}],"userId" : 1.500', "1.500"),
+        ('{"data":{"note":"} \\"userId\\":1.5, {"},"userId":1.50', "1.50"),
+        ('{"data":{"}":1,"userId":5e2},"userId":500.0', "500.0"),
+        ('{"data":1,"userId":5e2', "5e2"),
+        ('{"data":1,"userId":-0', "-0"),
+        ('{"data":1,"userId":12345678901234567890123', "12345678901234567890123"),
+        ('{"data":1,"userId":"1.50"', "1.50"),
+    ],
+)
+def test_ids_are_read_from_their_own_field(spark, message, user):
+    value = message + ',"channel":"APP","eventType":"PURCHASE","eventTime":"2026-03-02_00:00:00"}'
+    config = message.replace("userId", "channel") + ',"registerDate":"2026-01-01","historyPurchaseTimes":1,"maxPurchasePathLength":2}'
+    assert parse.parse_events(spark.createDataFrame([(1, at(1), 0, None, value)], EVENT_MESSAGE_SCHEMA)).first()["user_id"] == user
+    assert parse.parse_configs(spark.createDataFrame([(1, at(1), config)], CONFIG_MESSAGE_SCHEMA)).first()["channel"] == user
+
+
+def test_money_counts_by_value(spark):
+    prices = {"600.00": "600.00", "1.230": "1.23", "5e2": "500", "1.225e2": "122.50", "1.234": None, "1e-3": None, '"5"': None, "1e30": None, "12345678901234567.00": None}
+    rows = [(i, at(i), 0, None, event_json(data={"price": 0}).replace('"price":0', f'"price":{p}')) for i, p in enumerate(prices)]
+    got = parse.extract_payload(spark.createDataFrame(rows, EVENT_MESSAGE_SCHEMA)).orderBy("seq").collect()
+    assert [r["price"] for r in got] == [None if p is None else Decimal(p) for p in prices.values()]
