@@ -161,9 +161,12 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """The documents in a language that the labels know; missing labels are filled in.
 
     Texts without letters go, and those whose best language is no likelier than all others
-    together.
+    together. Without any label no language can be told from another, and every row stays
+    as it is.
     """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs
     columns = docs.columns
 
     def run(batches):

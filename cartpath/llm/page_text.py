@@ -46,20 +46,27 @@ ENDS_PEERS = {
     "a": ({"a"}, SCOPE),
     "button": ({"button"}, SCOPE - {"button"}),
 }
+#: Names of furniture among the parts of a class. A class such as ``has-sidebar`` tells how a page is laid out.
 FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|related|newsletter|subscribe|popup|modal|footer)(?:$|[\s_-])",
+    r"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:\S*[_-])?(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|comments?|commentlist|disqus|share|social|related|newsletter|subscribe|popup|modal|footer)(?:$|[\s_-])",
     re.I,
 )
+#: Content that a reader never sees as text, and names that stay furniture however much text they hold.
+UNSEEN = frozenset("head title script style noscript template iframe object svg canvas".split())
+COMMENTS = re.compile(r"comment|disqus|cookie|consent", re.I)
 
 
 class _Lines(HTMLParser):
     """Collects ``(text, counts)`` lines; ``counts`` is false for page furniture."""
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
+        """``wrappers`` are elements, by number of their start tag, that are no furniture after all."""
         super().__init__(convert_charrefs=True)
+        self.wrappers, self.tags, self.unseen, self.total = wrappers, 0, 0, 0
+        self.sizes: list[tuple[int, int]] = []
         self.lines: list[tuple[str, bool, bool]] = []
         self.held: list[str] = []
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, int | None, int]] = []
         self.count: Counter[str] = Counter()
         self.hidden = 0
 
@@ -70,13 +77,17 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
         self.held = []
+        self.total += 0 if self.unseen else len(text)
         if text:
             self.lines.append((text, not self.hidden, self.article))
 
     def remove(self, at: int) -> None:
-        tag, furniture = self.open[at]
+        tag, furniture, number, before = self.open[at]
         if furniture or tag not in INLINE:
             self.flush()
+        if number is not None:
+            self.sizes.append((number, self.total - before))
+        self.unseen -= tag in UNSEEN
         del self.open[at]
         self.count[tag] -= 1
         self.hidden -= furniture
@@ -112,10 +123,14 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        self.tags += 1
         furniture = tag in FURNITURE or tag == "header" and not self.article or tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(named))
+        may_wrap = furniture and (tag == "form" or tag not in FURNITURE and tag != "header") and not COMMENTS.search(named)
         if furniture:
             self.flush()
-        self.open.append((tag, furniture))
+        furniture = furniture and self.tags not in self.wrappers
+        self.open.append((tag, furniture, self.tags if may_wrap else None, self.total))
+        self.unseen += tag in UNSEEN
         self.count[tag] += 1
         self.hidden += furniture
 
@@ -140,15 +155,27 @@ class _Lines(HTMLParser):
         self.held.append(data)
 
 
+def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(wrappers)
+    parser.feed(html)
+    parser.close()
+    while parser.open:
+        parser.remove(len(parser.open) - 1)
+    parser.flush()
+    return parser
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by one space; empty without any.
 
-    A tag that the page's end cuts off is no text.
+    A tag that the page's end cuts off is no text. A form or a box named like furniture that
+    holds over half of the page's text is the page's frame, and counts like any other box.
     """
-    parser = _Lines()
-    parser.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html or ""))
-    parser.close()
-    parser.flush()
+    html = re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html or "")
+    parser = _read(html)
+    wrappers = frozenset(number for number, size in parser.sizes if 2 * size > parser.total)
+    if wrappers:
+        parser = _read(html, wrappers)
     marked = any(inside and counts for _, counts, inside in parser.lines)
     weights = np.array([len(text) if counts and (inside or not marked) else 0 for text, counts, inside in parser.lines])
     if not weights.any():
@@ -164,7 +191,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every row of ``pages(page_id, url, html)``."""
+    """``page_id, url, text, n_chars`` for every row of ``pages(page_id, url, html)``.
+
+    A null page has an empty text. Repeated rows and null ids are read as rows.
+    """
 
     def run(batches):
         for batch in batches:

@@ -178,9 +178,9 @@ def training_examples(docs: DataFrame, context_rows: int = CONTEXT_ROWS) -> Data
         for label, formats in ((1.0, EXAMPLES[kind]), (0.0, LOOK_ALIKES[kind])):
             announced = ANNOUNCED[kind].replace(".?", "_").split("|") if label else OTHERWISE.split("|")
             made += [(kind, label, f, announced) for f in formats]
-    formats = F.broadcast(session.createDataFrame(made, "kind string, label double, format string, announced array<string>"))
-    # Every format meets every lent text: both sides are bounded by their parameters.
-    drawn = lent.union(blank).withColumn("formats", F.lit(1)).join(formats.withColumn("formats", F.lit(1)), "formats")
+    # Each lent text takes every format.
+    formats = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(y).alias("label"), F.lit(f).alias("format"), F.lit(words).alias("announced")) for k, y, f, words in made])
+    drawn = lent.union(blank).select("words", "pick", F.inline(formats))
     draw = lambda i, n: F.pmod(F.xxhash64("pick", "format", i), F.lit(n)).cast("int")
     sign = lambda c, i: F.when(c == "9", draw(i, 10).cast("string")).when(c == "x", F.substring(F.lit("0123456789abcdef"), draw(i, 16) + 1, F.lit(1))).when(c == "a", F.substring(F.lit("etaoinshrdlucmfwypvbgkjqxz"), draw(i, 26) + 1, F.lit(1))).when(c == "A", F.substring(F.lit("ETAOINSHRDLUCMFWYPVBGKJQXZ"), draw(i, 26) + 1, F.lit(1))).otherwise(c)
     value = F.array_join(F.transform(F.sequence(F.lit(1), F.length("format")), lambda i: sign(F.substring("format", i, F.lit(1)), i)), "")
