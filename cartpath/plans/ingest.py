@@ -410,25 +410,8 @@ def run_daily_merge(
     return snapshot
 
 
-def publish_alerts_kafka(alerts: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write alerts to a Kafka topic: key is the user id, value the message
-    text, and a ``path_id`` header lets consumers drop copies of a retried
-    batch (Kafka output itself is at-least-once).  Needs the Kafka connector.
-    """
-    messages = alert_messages(alerts).select(
-        F.col("msg_key").alias("key"),
-        "value",
-        F.array(
-            F.struct(
-                F.lit("path_id").alias("key"),
-                F.concat_ws(":", "msg_key", "channel", F.col("path_id").cast("string")).cast("binary").alias("value"),
-            )
-        ).alias("headers"),
-    )
-    (
-        messages.write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("includeHeaders", "true")
-        .save()
-    )
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Alert messages as Kafka records: the user id as key, and a ``path`` header that names the
+    path, so that consumers can drop copies."""
+    path = F.concat_ws(":", "msg_key", "channel", F.col("path_id").cast("string")).cast("binary")
+    return messages.select(F.col("msg_key").alias("key"), "value", F.array(F.struct(F.lit("path").alias("key"), path.alias("value"))).alias("headers"))

@@ -43,6 +43,10 @@ class StreamLayout:
     alert_counts: str = field(init=False)
     quarantine: str = field(init=False)
     accepted: str = field(init=False)
+    config_quarantine: str = field(init=False)
+    closed_paths: str = field(init=False)
+    initial_state: str = field(init=False)
+    messages: str = field(init=False)
 
     def __post_init__(self) -> None:
         r = self.root.rstrip("/")
@@ -53,9 +57,13 @@ class StreamLayout:
         self.alert_counts = f"{r}/alert_counts_hourly"
         self.quarantine = f"{r}/quarantine"
         self.accepted = f"{r}/accepted"
+        self.config_quarantine = f"{r}/config_quarantine"
+        self.closed_paths = f"{r}/closed_paths"
+        self.initial_state = f"{r}/initial_state"
+        self.messages = f"{r}/messages"
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_query(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -93,7 +101,7 @@ def start_config_source(
     """Append raw config messages to the changelog folder, skipping positions
     already there, so a restarted or repeated read adds nothing."""
     writer = config_stream.writeStream.foreachBatch(_append_new_configs(layout.config_changelog))
-    return _run(writer, f"{layout.checkpoints}/configs", available_now)
+    return run_query(writer, f"{layout.checkpoints}/configs", available_now)
 
 
 def current_versions(spark: SparkSession, changelog: str) -> DataFrame:
@@ -105,7 +113,7 @@ def current_versions(spark: SparkSession, changelog: str) -> DataFrame:
 # ---- alerts -----------------------------------------------------------------------------------
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -135,13 +143,13 @@ def _judge_batch(layout: StreamLayout):
             ),
             "config_seq",
         ).persist()
-        _overwrite_batch(alerts, layout.alerts, batch_id)
-        _overwrite_batch(
+        overwrite_batch(alerts, layout.alerts, batch_id)
+        overwrite_batch(
             judged.select("config_seq").filter(F.col("config_seq").isNotNull()).distinct(),
             layout.config_usage,
             batch_id,
         )
-        _overwrite_batch(
+        overwrite_batch(
             alerts.groupBy("channel", utc_hour_start("closed_at").alias("window_start")).agg(
                 F.count("*").alias("alerts"),
                 F.sum("purchase_path_length").cast("long").alias("alert_events"),
@@ -175,7 +183,7 @@ def start_alert_stream(
     writer = closed.writeStream.outputMode("append").foreachBatch(
         _judge_batch(layout)
     )
-    return _run(writer, f"{layout.checkpoints}/alerts", available_now)
+    return run_query(writer, f"{layout.checkpoints}/alerts", available_now)
 
 
 def start_closed_path_stream(
@@ -184,7 +192,7 @@ def start_closed_path_stream(
     """Closed paths with their counts, appended to a Parquet folder."""
     closed = cut_paths_stream(accepted_stream(event_stream))
     writer = closed.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _run(writer, checkpoint, available_now)
+    return run_query(writer, checkpoint, available_now)
 
 
 def read_alerts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -210,6 +218,18 @@ def read_alert_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 # ---- validation and replays -----------------------------------------------------------------
 
 
+def start_quarantine_stream(event_stream: DataFrame, layout: StreamLayout, available_now: bool = True, strict: bool = False) -> StreamingQuery:
+    """Each rejected log position once, with its reason; strict mode fails on the first."""
+    classified = parse.classify_event_messages(event_stream).filter(F.col("reason").isNotNull())
+    rejected = deduplicated(classified.select("seq", "arrival_ts", "reason", "value"))
+    if strict:
+        rejected = rejected.withColumn(
+            "reason", F.raise_error(F.concat(F.lit("rejected event message: "), F.col("reason")))
+        )
+    writer = rejected.writeStream.format("parquet").option("path", layout.quarantine)
+    return run_query(writer, f"{layout.checkpoints}/quarantine", available_now)
+
+
 def start_validation_stream(
     event_stream: DataFrame,
     layout: StreamLayout,
@@ -221,19 +241,9 @@ def start_validation_stream(
     Each log position lands once, in exactly one of the two sinks.  In
     strict mode the first rejected message fails the query.
     """
-    classified = deduplicated(parse.classify_event_messages(event_stream))
-    rejected = classified.filter(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
-    if strict:
-        rejected = rejected.withColumn(
-            "reason", F.raise_error(F.concat(F.lit("rejected event message: "), F.col("reason")))
-        )
-    accepted = classified.filter(F.col("reason").isNull()).select(*parse.PARSED_EVENT_COLUMNS)
-    q1 = _run(
-        rejected.writeStream.format("parquet").option("path", layout.quarantine),
-        f"{layout.checkpoints}/quarantine",
-        available_now,
-    )
-    q2 = _run(
+    q1 = start_quarantine_stream(event_stream, layout, available_now, strict)
+    accepted = deduplicated(parse.classify_event_messages(event_stream)).filter(F.col("reason").isNull()).select(*parse.PARSED_EVENT_COLUMNS)
+    q2 = run_query(
         accepted.writeStream.format("parquet").option("path", layout.accepted),
         f"{layout.checkpoints}/accepted",
         available_now,
@@ -246,7 +256,7 @@ def start_dedupe_stream(
 ) -> StreamingQuery:
     """Pass each log position once; producer resends (new seq) all pass."""
     writer = deduplicated(event_stream).writeStream.format("parquet").option("path", out_path)
-    return _run(writer, checkpoint, available_now)
+    return run_query(writer, checkpoint, available_now)
 
 
 # ---- monitors -------------------------------------------------------------------------------
@@ -271,7 +281,7 @@ def start_event_counts_hourly(
         batch.write.mode("overwrite").parquet(out_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+    return run_query(writer, checkpoint, available_now)
 
 
 def _late_counts_batch(out_path: str, carry_path: str, delay_ms: int):
@@ -287,10 +297,10 @@ def _late_counts_batch(out_path: str, carry_path: str, delay_ms: int):
         counts = rm.groupBy("channel", utc_hour_start("arrival_ts").alias("window_start")).agg(
             F.count("*").alias("events"), F.sum(late.cast("long")).alias("late")
         )
-        _overwrite_batch(counts, out_path, batch_id)
+        overwrite_batch(counts, out_path, batch_id)
         batch_max = events.agg(F.max("event_time")).first()[0]
         top = max([t for t in (prior, batch_max) if t is not None], default=None)
-        _overwrite_batch(
+        overwrite_batch(
             spark.createDataFrame([(top,)], "max_event_time timestamp"), carry_path, batch_id
         )
         events.unpersist()
@@ -311,7 +321,7 @@ def start_late_event_counts(
     writer = accepted_stream(event_stream).writeStream.foreachBatch(
         _late_counts_batch(out_path, carry_path, delay_ms)
     )
-    return _run(writer, checkpoint, available_now)
+    return run_query(writer, checkpoint, available_now)
 
 
 def read_late_event_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -356,7 +366,7 @@ def start_rule_apply_stream(
         spark = batch.sparkSession
         versions = current_versions(spark, layout.config_changelog)
         events = batch.select(*parse.PARSED_EVENT_COLUMNS)
-        _overwrite_batch(fn(attach_config(events, versions, "arrival_ts")), out_path, batch_id)
+        overwrite_batch(fn(attach_config(events, versions, "arrival_ts")), out_path, batch_id)
 
     writer = accepted_stream(event_stream).writeStream.foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+    return run_query(writer, checkpoint, available_now)

@@ -60,7 +60,7 @@ def test_stream_equals_batch_across_restarts(spark, scratch_dir, monkeypatch):
         stream = read_topic_stream(spark, f"{ev_in}/slice-*", EVENT_MESSAGE_SCHEMA, 1)
         if i == 1:
             with monkeypatch.context() as patch:
-                patch.setattr(S, "_overwrite_batch", failing_after_alerts(S._overwrite_batch, failed))
+                patch.setattr(S, "overwrite_batch", failing_after_alerts(S.overwrite_batch, failed))
                 with pytest.raises(StreamingQueryException):
                     S.start_alert_stream(stream, layout).awaitTermination()
             assert failed == [1]
