@@ -118,11 +118,11 @@ def read_topic_stream(
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as ``(seq, arrival_ts, topic_partition, msg_key, value)``.
 
-    An offset is unique within its partition only, so the log position joins both:
-    the offset, then the partition in the lowest 16 bits.
+    An offset is unique within its partition only, so the log position joins both: the
+    partition, then the offset in the lowest 48 bits. Positions of a partition are neighbours.
     """
     return records.select(
-        F.shiftleft(F.col("offset").cast("long"), 16).bitwiseOR(F.col("partition").cast("long")).alias("seq"),
+        F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset").cast("long")).alias("seq"),
         F.col("timestamp").alias("arrival_ts"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),

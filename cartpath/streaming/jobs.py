@@ -28,6 +28,7 @@ from cartpath.operators.watermarks import running_max_event_time
 from cartpath.plans.ingest import RAW_CONFIG_SCHEMA, read_or_empty
 from cartpath.plans.reports import utc_hour_start
 from cartpath.streaming.paths_state import cut_paths_stream
+from cartpath.streaming.seen_positions import first_deliveries
 from cartpath.sources.topics import distinct_positions
 
 
@@ -46,6 +47,7 @@ class StreamLayout:
     config_quarantine: str = field(init=False)
     closed_paths: str = field(init=False)
     initial_state: str = field(init=False)
+    delivered: str = field(init=False)
     messages: str = field(init=False)
 
     def __post_init__(self) -> None:
@@ -61,6 +63,7 @@ class StreamLayout:
         self.closed_paths = f"{r}/closed_paths"
         self.initial_state = f"{r}/initial_state"
         self.messages = f"{r}/messages"
+        self.delivered = f"{r}/delivered"
 
 
 def run_query(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -70,16 +73,6 @@ def run_query(writer, checkpoint: str, available_now: bool = True) -> StreamingQ
     return writer.start()
 
 
-def deduplicated(messages: DataFrame) -> DataFrame:
-    """One row per log position, however late a position or its replay arrives.
-
-    No watermark bounds the memory, since any bound would drop first deliveries that
-    come late. The state holds one number per position, so long-running streams need
-    the RocksDB state store, which keeps it on disk.
-    """
-    return messages.dropDuplicates(["seq"])
-
-
 # ---- configs ------------------------------------------------------------------------------
 
 
@@ -163,10 +156,15 @@ def _judge_batch(layout: StreamLayout):
     return write
 
 
-def accepted_stream(event_stream: DataFrame) -> DataFrame:
-    """Accepted events of a raw event stream, replays removed."""
-    classified = parse.classify_event_messages(event_stream)
-    return deduplicated(classified.filter(F.col("reason").isNull()))
+def accepted_stream(event_stream: DataFrame, unique: bool = False) -> DataFrame:
+    """Accepted events of a raw event stream, replays removed unless it is ``unique`` already.
+
+    Spark allows no second Python state behind the path cutter's, so replays are dropped by
+    ``dropDuplicates`` here, which remembers every position. For a long-running stream, land the
+    messages once (``start_dedupe_stream``) and read that table with ``unique=True``.
+    """
+    accepted = parse.classify_event_messages(event_stream).filter(F.col("reason").isNull())
+    return accepted if unique else accepted.dropDuplicates(["seq"])
 
 
 def start_alert_stream(
@@ -218,10 +216,10 @@ def read_alert_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 # ---- validation and replays -----------------------------------------------------------------
 
 
-def start_quarantine_stream(event_stream: DataFrame, layout: StreamLayout, available_now: bool = True, strict: bool = False) -> StreamingQuery:
+def start_quarantine_stream(event_stream: DataFrame, layout: StreamLayout, available_now: bool = True, strict: bool = False, unique: bool = False) -> StreamingQuery:
     """Each rejected log position once, with its reason; strict mode fails on the first."""
-    classified = parse.classify_event_messages(event_stream).filter(F.col("reason").isNotNull())
-    rejected = deduplicated(classified.select("seq", "arrival_ts", "reason", "value"))
+    classified = parse.classify_event_messages(event_stream if unique else first_deliveries(event_stream))
+    rejected = classified.filter(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
     if strict:
         rejected = rejected.withColumn(
             "reason", F.raise_error(F.concat(F.lit("rejected event message: "), F.col("reason")))
@@ -242,7 +240,7 @@ def start_validation_stream(
     strict mode the first rejected message fails the query.
     """
     q1 = start_quarantine_stream(event_stream, layout, available_now, strict)
-    accepted = deduplicated(parse.classify_event_messages(event_stream)).filter(F.col("reason").isNull()).select(*parse.PARSED_EVENT_COLUMNS)
+    accepted = accepted_stream(event_stream).select(*parse.PARSED_EVENT_COLUMNS)
     q2 = run_query(
         accepted.writeStream.format("parquet").option("path", layout.accepted),
         f"{layout.checkpoints}/accepted",
@@ -255,7 +253,7 @@ def start_dedupe_stream(
     event_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Pass each log position once; producer resends (new seq) all pass."""
-    writer = deduplicated(event_stream).writeStream.format("parquet").option("path", out_path)
+    writer = first_deliveries(event_stream).writeStream.format("parquet").option("path", out_path)
     return run_query(writer, checkpoint, available_now)
 
 
