@@ -217,6 +217,11 @@ def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return paths.event_type_counts(_job(spark, folder).paths)
 
 
+def path_event_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every path's events in arrival order, cut into numbered pieces of at most 1,000 events."""
+    return paths.path_event_pieces(_job(spark, folder).segmented)
+
+
 def sort_path_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each closed path's events in event-time order."""
     return paths.sort_path_events(_job(spark, folder).segmented)

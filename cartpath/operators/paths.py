@@ -12,10 +12,11 @@ partitioned by ``(user_id, channel)``.  A plain window would put each
 key's whole history into one task, and one very active user (or a bot)
 can hold a large share of all events.  So keys are **sliced**:
 
-1. Keys with more than ``SkewPolicy.split_rows`` events are *hot*.  Their
-   number is bounded by ``max_split_keys`` by construction, and a hot key's
-   arrival span is cut into equal time slices of roughly ``split_rows``
-   events each (at most ``max_slices`` slices in all).
+1. Keys with more than ``SkewPolicy.split_rows`` events are *hot*.  A hot
+   key's events are cut, in arrival order, into slices of roughly
+   ``split_rows`` events each.  The cut points are taken from a sample of the
+   key's log positions, so slices are even also when most events arrive
+   within one second.  The sample only places the cuts; every event counts.
 2. One shuffle on ``(user_id, channel, slice)`` feeds a window that removes
    replays (equal ``seq`` rows sort next to each other) and counts
    purchases before each event within its slice.
@@ -44,17 +45,17 @@ PATH_KEYS = ("user_id", "channel", "path_id")
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """When and how finely a hot user and channel is split into time slices.
+    """When and how finely a hot user and channel is split into slices.
 
     ``split_rows``: a key with more valid events than this is split, into
     slices of about this many events.  ``max_split_keys`` and ``max_slices``
     bound the broadcast tables: the threshold and slice size grow with the
-    input so that neither bound is ever exceeded.
+    input so that neither bound is exceeded by more than the sample's error.
     """
 
     split_rows: int = 2_000_000
-    max_split_keys: int = 10_000
-    max_slices: int = 100_000
+    max_split_keys: int = 50_000
+    max_slices: int = 250_000
 
     def hot_threshold(self, total_rows: int) -> int:
         return max(self.split_rows, -(-total_rows // self.max_split_keys))
@@ -70,39 +71,57 @@ def _is(event_type: str) -> Column:
     return (F.col("event_type") == event_type).cast("int")
 
 
-HOT_KEY_SCHEMA = "user_id string, channel string, _t0 long, _width long, _slices long"
+HOT_KEY_SCHEMA = "user_id string, channel string, _cuts array<struct<us: long, seq: long>>"
+# Sampled events per slice that the cut points are chosen from.
+MARKS_PER_SLICE = 100
+# Steps of a binary search among up to two million cut points.
+_SEARCH_STEPS = [1 << k for k in range(20, -1, -1)]
+
+
+def _position() -> Column:
+    """An event's place in arrival order as one comparable value."""
+    return F.struct(F.unix_micros("arrival_ts").alias("us"), F.col("seq").alias("seq"))
 
 
 def _hot_keys(events: DataFrame, policy: SkewPolicy, total_rows: int) -> DataFrame | None:
-    """Hot keys with their slice width, or None when no key is hot.
+    """Hot keys with the first position of every slice but their first, or None when no key is hot.
 
-    At most ``max_split_keys`` keys can pass the threshold, so the table is
-    collected once and reused by every branch that needs it.
+    The policy bounds keys and cut points, so the table is collected once
+    and reused by every branch that needs it.
     """
-    threshold = policy.hot_threshold(total_rows)
     per_slice = policy.rows_per_slice(total_rows)
-    us = F.unix_micros("arrival_ts")
-    stats = events.groupBy(*KEYS).agg(
-        F.count("*").alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")
-    )
-    hot = stats.filter(F.col("_n") > threshold)
-    n_slices = F.ceil(F.col("_n") / F.lit(per_slice)).cast("long")
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_slices)).cast("long")
-    rows = hot.select(*KEYS, "_t0", width.alias("_width"), n_slices.alias("_slices")).collect()
-    if not rows:
+    sizes = events.groupBy(*KEYS).agg(F.count("*").alias("_n"))
+    hot = sizes.filter(F.col("_n") > policy.hot_threshold(total_rows)).select(*KEYS).collect()
+    if not hot:
         return None
-    return events.sparkSession.createDataFrame(rows, HOT_KEY_SCHEMA)
+    keys = events.sparkSession.createDataFrame(hot, "user_id string, channel string")
+    one_in = max(1, per_slice // MARKS_PER_SLICE)
+    marks = (
+        events.filter(F.pmod(F.xxhash64("seq"), F.lit(one_in)) == 0)
+        .join(F.broadcast(keys), list(KEYS))
+        .select(*KEYS, _position().alias("at"))
+        .distinct()
+    )
+    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy("at")) - 1
+    cuts = marks.withColumn("_place", place).filter((F.col("_place") > 0) & (F.col("_place") % (per_slice // one_in) == 0))
+    found = cuts.groupBy(*KEYS).agg(F.sort_array(F.collect_list("at")).alias("_cuts")).collect()
+    return events.sparkSession.createDataFrame(found, HOT_KEY_SCHEMA) if found else None
 
 
 def _slice_events(events: DataFrame, hot: DataFrame | None) -> DataFrame:
     if hot is None:
         return events.withColumn("slice", F.lit(0).cast("long")).withColumn("_hot", F.lit(False))
     joined = events.join(F.broadcast(hot), list(KEYS), "left")
-    slice_no = F.floor((F.unix_micros("arrival_ts") - F.col("_t0")) / F.col("_width")).cast("long")
+    # The number of cut points at or before the event.
+    passed = F.aggregate(
+        F.lit(_SEARCH_STEPS),
+        F.lit(0),
+        lambda n, step: F.when(F.get("_cuts", n + step - 1) <= _position(), n + step).otherwise(n),
+    )
     return joined.select(
         *events.columns,
-        F.coalesce(slice_no, F.lit(0).cast("long")).alias("slice"),
-        F.col("_t0").isNotNull().alias("_hot"),
+        F.when(F.col("_cuts").isNull(), 0).otherwise(passed).cast("long").alias("slice"),
+        F.col("_cuts").isNotNull().alias("_hot"),
     )
 
 
@@ -111,7 +130,7 @@ def _slice_carries(sliced: DataFrame, hot: DataFrame) -> DataFrame:
 
     One row per slice of a hot key, bounded by ``SkewPolicy.max_slices``.
     """
-    all_slices = hot.select(*KEYS, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1)).alias("slice"))
+    all_slices = hot.select(*KEYS, F.explode(F.sequence(F.lit(0).cast("long"), F.size("_cuts").cast("long"))).alias("slice"))
     purchases = (
         sliced.filter(F.col("_hot") & (F.col("event_type") == PURCHASE))
         .select(*KEYS, "slice", "seq", "arrival_ts")
@@ -273,7 +292,7 @@ def collect_path_events(segmented: DataFrame) -> DataFrame:
     """Every path, open or closed, with its events as a list in arrival order.
 
     The list is built per path, so a path with millions of events makes an
-    array of that size in one task; reports should prefer the counts.
+    array of that size in one task; ``path_event_pieces`` has no such rows.
     """
     item = F.struct(
         F.col("arrival_ts"), F.col("seq"), F.col("event_type"), F.col("event_time")
@@ -296,6 +315,30 @@ def collect_path_events(segmented: DataFrame) -> DataFrame:
     )
 
 
+def path_event_pieces(segmented: DataFrame, piece_rows: int = 1_000) -> DataFrame:
+    """Every path's events in arrival order, as numbered pieces of ``piece_rows`` events.
+
+    Pieces count from 0 and only a path's last one may be shorter, so no row
+    grows with the length of a path.  Events are numbered inside each slice.
+    A path that began in an earlier slice goes on from the events it had
+    there; that is at most one path per slice, so these counts are broadcast.
+    """
+    w = Window.partitionBy(*KEYS, "slice").orderBy(*ORDER)
+    # A slice holds its paths one after the other: the path's first place comes off the running number.
+    placed = segmented.withColumn("_place", F.row_number().over(w))
+    numbered = placed.withColumn("_place", F.col("_place") - F.min("_place").over(Window.partitionBy(*KEYS, "slice", "path_id")))
+    parts = segmented.filter("split_key").groupBy(*PATH_KEYS, "slice").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*PATH_KEYS).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(*PATH_KEYS, "slice", F.sum("_n").over(earlier).alias("_before")).filter("_before > 0")
+    place = F.col("_place") + F.coalesce("_before", F.lit(0))
+    item = F.struct("arrival_ts", "seq", "event_type", "event_time")
+    return (
+        numbered.join(F.broadcast(carried), [*PATH_KEYS, "slice"], "left")
+        .groupBy(*PATH_KEYS, F.floor(place / piece_rows).cast("int").alias("piece"))
+        .agg(F.array_sort(F.collect_list(item)).alias("events"))
+    )
+
+
 def sort_path_events(segmented: DataFrame) -> DataFrame:
     """Each closed path's events sorted by event time; ties keep arrival order."""
     closed = segmented.filter(F.col("closed_at").isNotNull())

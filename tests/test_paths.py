@@ -250,3 +250,35 @@ def test_next_event_contexts_cross_slices_exactly(spark, split_rows):
     assert sorted(next_event_contexts(split.segmented).collect()) == sorted(
         next_event_contexts(plain.segmented).collect()
     )
+
+
+def burst_topics(events=2000) -> Topics:
+    """One user's events all arrive within one second, most of them at one instant."""
+    t = base(0, 2)
+    for i in range(events):
+        t.event("PURCHASE" if i % 611 == 610 else "VIEW_PRODUCT", user="hot", same_instant=i % 400 != 1)
+    first = t.events[0][1]
+    t.events = [(seq, first + (ts - first) / 1000, *rest) for seq, ts, *rest in t.events]
+    return t
+
+
+def test_burst_is_cut_into_even_slices(spark):
+    events, configs = burst_topics().frames(spark)
+    plain = PathJob(events, configs, SkewPolicy(split_rows=10**9))
+    split = PathJob(events, configs, SkewPolicy(split_rows=150))
+    sizes = [r["count"] for r in split.segmented.groupBy("slice").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 300
+    cols = ["seq", "path_id", "closed_at"]
+    assert sorted(split.segmented.select(*cols).collect()) == sorted(plain.segmented.select(*cols).collect())
+
+
+@pytest.mark.parametrize("split_rows", [70, 10**9])
+def test_path_pieces_join_to_whole_paths(spark, split_rows):
+    from cartpath.operators.paths import collect_path_events, path_event_pieces
+
+    for topics in (burst_topics(), hot_topics()):
+        events, configs = topics.frames(spark)
+        segmented = PathJob(events, configs, SkewPolicy(split_rows=split_rows)).segmented
+        whole = {tuple(r[:3]): [e["seq"] for e in r["events"]] for r in collect_path_events(segmented).collect()}
+        pieces = {tuple(r[:4]): [e["seq"] for e in r["events"]] for r in path_event_pieces(segmented, 16).collect()}
+        assert pieces == {(*path, i // 16): seqs[i : i + 16] for path, seqs in whole.items() for i in range(0, len(seqs), 16)}
