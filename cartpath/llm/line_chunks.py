@@ -109,7 +109,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with later copies of passages cut out of ``text``, plus ``n_removed`` bytes.
 
     All columns and rows stay. Null texts and rows with a null doc_id are left as they are.
-    Rows that repeat a doc_id count as one document.
+    Rows that repeat a doc_id count as one document. An ``n_removed`` that ``docs`` already
+    has is replaced.
     """
     checkpoint_dir(docs.sparkSession)
     cuts = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("__cuts"))
@@ -120,7 +121,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.regexp_replace(F.array_join(kept, ""), r"\n\z", ""))
     joined = docs.join(cuts, "doc_id", "left").withColumn("__left", text)
     removed = F.coalesce(F.octet_length("text") - F.octet_length("__left"), F.lit(0)).cast("long")
-    return joined.withColumn("n_removed", removed).withColumn("text", F.col("__left")).select(*docs.columns, "n_removed")
+    return joined.withColumn("n_removed", removed).withColumn("text", F.col("__left")).select(*[c for c in docs.columns if c != "n_removed"], "n_removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,8 @@ def test_repeated_line_chunks_leave_one_copy(docs, texts, empty):
     assert 0 < found[4]["n_removed"] < len(texts[4])
     assert all(line in texts[4].split("\n") for line in found[4]["text"].split("\n"))
     assert line_chunks.drop_repeated_chunks(empty).count() == 0
+    again = line_chunks.drop_repeated_chunks(docs.withColumn("n_removed", F.lit("old")))
+    assert {i: r["n_removed"] for i, r in rows(again).items()} == {i: r["n_removed"] for i, r in found.items()}
 
 
 @pytest.mark.parametrize("lines", [1, 2, 3, 4, 6, 8])
