@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartpath.constants import PURCHASE
 from cartpath.operators import parse, paths, results, rules, watermarks
 from cartpath.operators.configs import attach_config, config_asof_events, config_changes, latest_config
-from cartpath.plans import analytics, assists, ingest, models, reconciliation, reports, rules_apply
+from cartpath.plans import analytics, assists, daily_merge, ingest, models, reconciliation, reports, rules_apply
 from cartpath.plans.replay import PathJob
 from cartpath.session import new_work_dir
 from cartpath.sources.topics import (
@@ -93,10 +93,10 @@ def alerts_backfill_range(spark: SparkSession, folder: str) -> DataFrame:
 def open_path_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each UTC day of messages into a per user and channel state table (next path number, open path counts) and append that day's alerts."""
     work = new_work_dir(spark, "daily-merge")
-    last = ingest.run_daily_merge(
+    last = daily_merge.run_daily_merge(
         spark, _events(spark, folder), _configs(spark, folder), f"{work}/state", f"{work}/alerts"
     )
-    return spark.read.parquet(last)
+    return spark.read.parquet(last) if last else spark.createDataFrame([], daily_merge.STATE_SCHEMA)
 
 
 # ---- landing tables -------------------------------------------------------------------

@@ -18,9 +18,9 @@ from pyspark.sql.utils import AnalysisException
 
 from cartpath.operators import parse
 from cartpath.operators.configs import config_versions
-from cartpath.operators.paths import DEFAULT_POLICY, SkewPolicy, segment, summarize_paths
+from cartpath.operators.paths import DEFAULT_POLICY, SkewPolicy
 from cartpath.operators.results import alert_messages, alert_quarantine, clean_alerts
-from cartpath.operators.rules import ALERT_COLUMNS, Rule, alerts_from_judged, judge_paths, with_default_rule
+from cartpath.operators.rules import ALERT_COLUMNS, Rule, alerts_from_judged, with_default_rule
 from cartpath.operators.watermarks import with_late_flag
 from cartpath.plans.replay import PathJob
 from cartpath.plans.reports import utc_date
@@ -32,10 +32,6 @@ CHANGELOG_SCHEMA = (
     "config_seq bigint, channel string, valid_from timestamp, register_date string, "
     "history_purchase_times int, max_purchase_path_length int"
 )
-STATE_SCHEMA = (
-    "user_id string, channel string, next_path_id bigint, open_length int, open_view int, "
-    "open_add int, open_remove int, last_arrival_ts timestamp"
-)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -48,7 +44,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
@@ -89,8 +85,8 @@ def run_alert_job(
         parse.rejected_messages(job.classified_configs, "config")
     )
     result = AlertJobResult(f"{output_path}/alerts", f"{output_path}/quarantine")
-    _overwrite(alerts, result.alerts_path)
-    _overwrite(quarantine, result.quarantine_path)
+    overwrite(alerts, result.alerts_path)
+    overwrite(quarantine, result.quarantine_path)
     return result
 
 
@@ -104,7 +100,7 @@ def quarantine_messages(
     if strict:
         parse.check_strict(parse.classify_event_messages(event_messages), "event")
         parse.check_strict(parse.classify_config_messages(config_messages), "config")
-    _overwrite(parse.rejected_records(event_messages, config_messages), quarantine_path)
+    overwrite(parse.rejected_records(event_messages, config_messages), quarantine_path)
 
 
 # ---- events ---------------------------------------------------------------------------------
@@ -131,9 +127,9 @@ def ingest_events(
             "event_time", "event_time_ms", "product_id", "price", "amount",
         )
     )
-    _overwrite(typed.withColumn("day", utc_date("arrival_ts")), events_path, "day")
+    overwrite(typed.withColumn("day", utc_date("arrival_ts")), events_path, "day")
     quarantine = parse.rejected_messages(classified, "event")
-    _overwrite(quarantine.withColumn("day", utc_date("arrival_ts")), quarantine_path, "day")
+    overwrite(quarantine.withColumn("day", utc_date("arrival_ts")), quarantine_path, "day")
 
 
 EVENT_TABLE_COLUMNS = (
@@ -182,7 +178,7 @@ def ingest_config_changelog(
     )
     new = new.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else new
     new.write.mode("append").parquet(changelog_path)
-    _overwrite(parse.rejected_messages(classified, "config"), quarantine_path)
+    overwrite(parse.rejected_messages(classified, "config"), quarantine_path)
 
 
 def read_config_changelog(spark: SparkSession, changelog_path: str) -> DataFrame:
@@ -195,8 +191,8 @@ def read_config_changelog(spark: SparkSession, changelog_path: str) -> DataFrame
 
 def ingest_alert_topic(alert_messages_df: DataFrame, alerts_path: str, quarantine_path: str) -> None:
     """Write the cleaned alerts of a retained topic and its undecodable messages."""
-    _overwrite(clean_alerts(alert_messages_df), alerts_path)
-    _overwrite(alert_quarantine(alert_messages_df), quarantine_path)
+    overwrite(clean_alerts(alert_messages_df), alerts_path)
+    overwrite(alert_quarantine(alert_messages_df), quarantine_path)
 
 
 def publish_alerts(alerts: DataFrame, sink_path: str, batch_id: int) -> None:
@@ -206,7 +202,7 @@ def publish_alerts(alerts: DataFrame, sink_path: str, batch_id: int) -> None:
     batch twice.
     """
     messages = alert_messages(alerts).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _overwrite(messages, sink_path, "batch_id")
+    overwrite(messages, sink_path, "batch_id")
 
 
 def read_published(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -220,7 +216,7 @@ def read_published(spark: SparkSession, sink_path: str) -> DataFrame:
 
 def write_alerts_table(alerts: DataFrame, alerts_path: str) -> None:
     """Write alerts partitioned by the UTC day of ``closed_at``."""
-    _overwrite(alerts.withColumn("closed_day", utc_date("closed_at")), alerts_path, "closed_day")
+    overwrite(alerts.withColumn("closed_day", utc_date("closed_at")), alerts_path, "closed_day")
 
 
 ALERTS_TABLE_SCHEMA = (
@@ -253,161 +249,9 @@ def backfill_alerts(
     combined = kept.unionByName(fresh).withColumn("closed_day", utc_date("closed_at"))
     combined = combined.checkpoint(eager=True)
     emptied = existing.select("closed_day").distinct().join(combined, "closed_day", "left_anti").collect()
-    _overwrite(combined, alerts_path, "closed_day")
+    overwrite(combined, alerts_path, "closed_day")
     for row in emptied:
-        _overwrite(combined.drop("closed_day").limit(0), f"{alerts_path}/closed_day={row['closed_day']}")
-
-
-# ---- daily incremental state ---------------------------------------------------------------
-
-
-def _day_paths(day_rows: DataFrame, policy: SkewPolicy, day_count: int | None) -> DataFrame:
-    return summarize_paths(segment(day_rows, policy, total_rows=day_count))
-
-
-def increment_paths(
-    state: DataFrame,
-    day_rows: DataFrame,
-    policy: SkewPolicy = DEFAULT_POLICY,
-    day_count: int | None = None,
-) -> DataFrame:
-    """The paths one increment touches, numbered and counted as part of the
-    whole history: the increment's first path continues the key's open path,
-    so its counts add the state's open counts and its number is offset by
-    the state's ``next_path_id``."""
-    local = _day_paths(day_rows, policy, day_count)
-    prior = state.select(
-        *[F.col(c).alias(f"_s_{c}") if c not in ("user_id", "channel") else F.col(c) for c in state.columns]
-    )
-    joined = local.join(prior, ["user_id", "channel"], "left")
-    first = F.col("path_id") == 0
-
-    def add_prior(col: str, prior_col: str) -> F.Column:
-        return F.col(col) + F.when(first, F.coalesce(F.col(prior_col), F.lit(0))).otherwise(0)
-
-    return joined.select(
-        "user_id",
-        "channel",
-        (F.col("path_id") + F.coalesce("_s_next_path_id", F.lit(0))).alias("path_id"),
-        add_prior("purchase_path_length", "_s_open_length").cast("int").alias("purchase_path_length"),
-        add_prior("views", "_s_open_view").cast("int").alias("views"),
-        add_prior("adds", "_s_open_add").cast("int").alias("adds"),
-        add_prior("removes", "_s_open_remove").cast("int").alias("removes"),
-        "purchases",
-        "opened_at",
-        "closed_at",
-        "last_arrival_ts",
-    )
-
-
-def apply_increment(
-    state: DataFrame, paths: DataFrame, versions: DataFrame, version_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The new state (every key, touched or not) and the alerts of the paths
-    an increment closes, from its ``increment_paths``."""
-    alerts = alerts_from_judged(judge_paths(paths, versions, version_rows=version_rows))
-    touched = paths.groupBy("user_id", "channel").agg(
-        F.max_by(F.struct("path_id", "purchases", "purchase_path_length", "views", "adds", "removes"), "path_id").alias("_last"),
-        F.max("last_arrival_ts").alias("last_arrival_ts"),
-    )
-    is_closed = F.col("_last.purchases") > 0
-
-    def open_count(c: str) -> F.Column:
-        return F.when(is_closed, F.lit(0)).otherwise(F.col(f"_last.{c}")).cast("int")
-
-    updated = touched.select(
-        "user_id",
-        "channel",
-        (F.col("_last.path_id") + F.col("_last.purchases")).cast("long").alias("next_path_id"),
-        open_count("purchase_path_length").alias("open_length"),
-        open_count("views").alias("open_view"),
-        open_count("adds").alias("open_add"),
-        open_count("removes").alias("open_remove"),
-        "last_arrival_ts",
-    )
-    untouched = state.join(updated.select("user_id", "channel"), ["user_id", "channel"], "left_anti")
-    return untouched.unionByName(updated), alerts
-
-
-def merge_increment(
-    state: DataFrame,
-    day_rows: DataFrame,
-    versions: DataFrame,
-    version_rows: int,
-    policy: SkewPolicy = DEFAULT_POLICY,
-    day_count: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge one increment of accepted event rows into the per-key state.
-
-    Returns the new state and the alerts of the paths the increment closes.
-    """
-    paths = increment_paths(state, day_rows, policy, day_count)
-    return apply_increment(state, paths, versions, version_rows)
-
-
-def _snapshot_days(spark: SparkSession, state_root: str) -> list[dt.date]:
-    """Dates of the state snapshots already written below ``state_root``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("after=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            days.append(dt.date.fromisoformat(name[len("after="):]))
-    return sorted(days)
-
-
-def run_daily_merge(
-    spark: SparkSession,
-    event_messages: DataFrame,
-    config_messages: DataFrame,
-    state_root: str,
-    alerts_path: str,
-    days: list[dt.date] | None = None,
-    policy: SkewPolicy = DEFAULT_POLICY,
-) -> str:
-    """Process event messages one UTC arrival day at a time, in date order.
-
-    The state after each day is a snapshot ``{state_root}/after=YYYY-MM-DD``
-    built from the latest earlier snapshot, and the day's alerts replace the
-    ``arrival_day`` partition of the alerts table, so rerunning a day gives
-    the same snapshot and the same alerts.  Returns the last snapshot path.
-    """
-    rows = parse.accepted_event_rows(event_messages).select(
-        "seq", "arrival_ts", "user_id", "channel", "event_type"
-    ).withColumn("_day", utc_date("arrival_ts"))
-    if spark.sparkContext.getCheckpointDir():
-        rows = rows.checkpoint(eager=True)
-    # One small aggregate gives every day's size, which decides hot-key splitting.
-    counts = {r["_day"]: r["n"] for r in rows.groupBy("_day").agg(F.count("*").alias("n")).collect()}
-    if days is None:
-        days = sorted(counts)
-    versions = config_versions(parse.parse_configs(config_messages))
-    version_rows = versions.count()
-    earlier = [d for d in _snapshot_days(spark, state_root) if days and d < days[0]]
-    previous = f"{state_root}/after={earlier[-1].isoformat()}" if earlier else None
-    snapshot = None
-    for day in days:
-        state = (
-            read_or_empty(spark, previous, STATE_SCHEMA)
-            if previous
-            else spark.createDataFrame([], STATE_SCHEMA)
-        )
-        day_rows = rows.filter(F.col("_day") == F.lit(day)).drop("_day")
-        # The increment's paths feed both writes; keep them for the second.
-        paths = increment_paths(state, day_rows, policy, counts.get(day, 0)).persist()
-        new_state, alerts = apply_increment(state, paths, versions, version_rows)
-        snapshot = f"{state_root}/after={day.isoformat()}"
-        new_state.write.mode("overwrite").parquet(snapshot)
-        _overwrite(alerts.withColumn("arrival_day", F.lit(day)), alerts_path, "arrival_day")
-        paths.unpersist()
-        previous = snapshot
-    return snapshot
+        overwrite(combined.drop("closed_day").limit(0), f"{alerts_path}/closed_day={row['closed_day']}")
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:

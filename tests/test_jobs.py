@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartpath.operators.parse import RejectedMessageError
 from cartpath.operators.rules import ALERT_COLUMNS
-from cartpath.plans import ingest, rules_apply
+from cartpath.plans import daily_merge, ingest, rules_apply
 from cartpath.plans.replay import PathJob
 from tests.messages import T0, Topics
 
@@ -108,7 +108,7 @@ def test_quarantine_is_written_and_strict_mode_fails(spark, scratch_dir):
 def test_daily_merge_matches_batch_and_reruns(spark, scratch_dir):
     events, configs = small_topics().frames(spark)
     job = PathJob(events, configs)
-    last = ingest.run_daily_merge(spark, events, configs, f"{scratch_dir}/state", f"{scratch_dir}/alerts")
+    last = daily_merge.run_daily_merge(spark, events, configs, f"{scratch_dir}/state", f"{scratch_dir}/alerts")
     state = {(r["user_id"], r["channel"]): r for r in spark.read.parquet(last).collect()}
     paths = job.paths.collect()
     for (user, channel), s in state.items():
@@ -119,12 +119,28 @@ def test_daily_merge_matches_batch_and_reruns(spark, scratch_dir):
     merged_alerts = spark.read.parquet(f"{scratch_dir}/alerts").select(*ALERT_COLUMNS)
     assert rows(merged_alerts) == rows(job.alerts)
     day = sorted({r[0] for r in spark.read.parquet(f"{scratch_dir}/state").select("after").distinct().collect()})
-    ingest.run_daily_merge(spark, events, configs, f"{scratch_dir}/state", f"{scratch_dir}/alerts",
+    daily_merge.run_daily_merge(spark, events, configs, f"{scratch_dir}/state", f"{scratch_dir}/alerts",
                            days=[dt.date.fromisoformat(str(day[-1]))])
     assert sorted(spark.read.parquet(last).collect()) == sorted(state.values())
     assert rows(spark.read.parquet(f"{scratch_dir}/alerts").select(*ALERT_COLUMNS)) == rows(job.alerts)
 
 
+def test_daily_merge_leaves_the_state_in_its_buckets(spark, scratch_dir):
+    tables = daily_merge._StateTables(spark, scratch_dir, 8)
+    state = tables.write(spark.createDataFrame([("u", "APP", 2, 1, 1, 0, 0, T0)], daily_merge.STATE_SCHEMA), T0.date())
+    paths = spark.createDataFrame([("u", "APP", 0, 3, 2, 0, 0, 1, T0, T0, T0)], "user_id string, channel string, path_id long, purchase_path_length int, views int, adds int, removes int, purchases int, opened_at timestamp, closed_at timestamp, last_arrival_ts timestamp")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = daily_merge.merge_state(state, daily_merge.increment_paths(state, paths))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        # Only the day's rows are shuffled, and once for both joins.
+        assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Bucketed: true") == 2
+        assert [tuple(r)[:7] for r in merged.collect()] == [("u", "APP", 3, 0, 0, 0, 0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        tables.forget()
+
+
 def test_keyed_rule_apply_runs_pandas_logic(spark):
     events, configs = small_topics().frames(spark)
     job = PathJob(events, configs)
