@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartpath.constants import PURCHASE
 from cartpath.operators import parse, paths, results, rules, watermarks
 from cartpath.operators.configs import attach_config, config_asof_events, config_changes, latest_config
-from cartpath.plans import analytics, assists, daily_merge, ingest, models, reconciliation, reports, rules_apply
+from cartpath.plans import analytics, assists, customers, daily_merge, ingest, models, reconciliation, reports, reprocess, rules_apply
 from cartpath.plans.replay import PathJob
 from cartpath.session import new_work_dir
 from cartpath.sources.topics import (
@@ -596,3 +596,40 @@ def alert_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def cross_channel_assists(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair of channels: purchases on one within a week after the same user's events on the other."""
     return assists.cross_channel_assists(parse.accepted_event_rows(_events(spark, folder)))
+
+
+# ---- customers and repairs -----------------------------------------------------------------------
+
+
+def user_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's activity on all channels, cut into visits where more than 30 minutes pass."""
+    return customers.user_visits(_typed_events(spark, folder))
+
+
+def purchase_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of first purchase, how many of its buyers bought in each week since."""
+    return customers.purchase_cohort_retention(parse.purchase_events(_typed_events(spark, folder)))
+
+
+def product_path_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how often interest within a path ends in buying it, something else or nothing yet."""
+    return customers.product_path_conversion(_job(spark, folder, with_payload=True).segmented)
+
+
+def alert_repurchase_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of buyers who return to the channel within seven days, after alerted and other purchases."""
+    until = _events(spark, folder).agg(F.max("arrival_ts")).first()[0]
+    return customers.alert_repurchase_effect(_job(spark, folder).judged, until)
+
+
+def partition_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose events lie in several topic partitions, where their order is not kept."""
+    rows = parse.accepted_event_rows(_events(spark, folder))
+    return customers.partition_order_audit(distinct_positions(rows.select("seq", "user_id", "topic_partition", "msg_key")))
+
+
+def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Take mendable messages back into their paths and list the purchases whose alerts change."""
+    work = new_work_dir(spark, "reprocess")
+    reprocess.reprocess_quarantine(_events(spark, folder), _configs(spark, folder), work)
+    return spark.read.parquet(f"{work}/changes")
