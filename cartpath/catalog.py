@@ -112,8 +112,7 @@ def event_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def config_changelog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append accepted rule versions to a changelog (re-reading adds nothing) and read it back with validity intervals and the mute flag."""
     work = new_work_dir(spark, "config-changelog")
-    for _ in range(2):  # a second read of the same messages adds nothing
-        ingest.ingest_config_changelog(_configs(spark, folder), f"{work}/changelog", f"{work}/quarantine")
+    ingest.ingest_config_changelog(_configs(spark, folder), f"{work}/changelog", f"{work}/quarantine")
     return ingest.read_config_changelog(spark, f"{work}/changelog").select(
         "config_seq", "channel", "valid_from", "valid_to", "register_date",
         "history_purchase_times", "max_purchase_path_length", "muted",
@@ -130,9 +129,7 @@ def alert_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def alert_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish alerts as keyed JSON messages per batch; a retried batch replaces its own output."""
     work = new_work_dir(spark, "publish")
-    alerts = _job(spark, folder).alerts
-    for _ in range(2):  # a retried batch replaces its own output
-        ingest.publish_alerts(alerts, f"{work}/sink", batch_id=0)
+    ingest.publish_alerts(_job(spark, folder).alerts, f"{work}/sink", batch_id=0)
     return ingest.read_published(spark, f"{work}/sink").select("msg_key", "channel", "path_id", "value")
 
 
@@ -149,8 +146,7 @@ def event_source(spark: SparkSession, folder: str) -> DataFrame:
 def config_source(spark: SparkSession, folder: str) -> DataFrame:
     """Append raw rule messages to a changelog folder once per log position and read it back."""
     work = new_work_dir(spark, "config-source")
-    for _ in range(2):  # restarting the reader adds nothing
-        ingest.append_config_messages(_configs(spark, folder), f"{work}/changelog")
+    ingest.append_config_messages(_configs(spark, folder), f"{work}/changelog")
     return ingest.read_raw_changelog(spark, f"{work}/changelog")
 
 
@@ -422,9 +418,7 @@ def path_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_daily_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and day: closed paths, alerts and alerted events, written with day replacement."""
     work = new_work_dir(spark, "alerts-daily")
-    report = reports.alerts_daily_by_channel(_job(spark, folder).judged)
-    for _ in range(2):  # recomputed days replace themselves
-        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(work)
+    ingest.overwrite(reports.alerts_daily_by_channel(_job(spark, folder).judged), work, "day")
     return spark.read.parquet(work).select("channel", "day", "closed_paths", "alerts", "alert_events")
 
 
@@ -593,6 +587,14 @@ def alert_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.reconcile_alerts(_job(spark, folder).alerts, results.clean_alerts(live))
 
 
+def alert_topic_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish again the alerts that the live topic lost or sent with a wrong length."""
+    live = results.clean_alerts(read_alert_messages(spark, table_path(folder, "live_alert_messages")))
+    sink = new_work_dir(spark, "resent")
+    ingest.resend_alerts(reconciliation.alerts_to_resend(_job(spark, folder).alerts, live), sink)
+    return spark.read.parquet(sink)
+
+
 def cross_channel_assists(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair of channels: purchases on one within a week after the same user's events on the other."""
     return assists.cross_channel_assists(parse.accepted_event_rows(_events(spark, folder)))

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from cartpath.operators import parse
 from cartpath.operators.configs import config_versions
 from cartpath.operators.paths import DEFAULT_POLICY, SkewPolicy
-from cartpath.operators.results import alert_messages, alert_quarantine, clean_alerts
+from cartpath.operators.results import alert_messages, alert_quarantine, clean_alerts, encode_value
 from cartpath.operators.rules import ALERT_COLUMNS, Rule, alerts_from_judged, with_default_rule
 from cartpath.operators.watermarks import with_late_flag
 from cartpath.plans.replay import PathJob
@@ -211,6 +211,17 @@ def read_published(spark: SparkSession, sink_path: str) -> DataFrame:
     )
 
 
+RESENT_SCHEMA = "msg_key string, channel string, path_id bigint, closed_at timestamp, reason string, value string"
+
+
+def resend_alerts(alerts: DataFrame, sink_path: str) -> None:
+    """Append the messages of ``alerts_to_resend`` to ``sink_path``, each alert once over all runs."""
+    messages = alerts.select(F.col("user_id").alias("msg_key"), "channel", "path_id", "closed_at", "reason", encode_value(alerts).alias("value"))
+    keys = ["msg_key", "channel", "path_id"]
+    sent = read_or_empty(alerts.sparkSession, sink_path, RESENT_SCHEMA)
+    messages.join(sent.select(*keys), keys, "left_anti").write.mode("append").parquet(sink_path)
+
+
 # ---- backfill ---------------------------------------------------------------------------------
 
 

@@ -8,9 +8,10 @@ import pytest
 
 from cartpath import catalog
 from cartpath.operators.parse import parse_events
-from cartpath.operators.results import clean_alerts
+from cartpath.operators.results import clean_alerts, encode_results
 from cartpath.plans.assists import cross_channel_assists
-from cartpath.plans.reconciliation import reconcile_alerts
+from cartpath.plans.ingest import resend_alerts
+from cartpath.plans.reconciliation import alerts_to_resend, reconcile_alerts
 from cartpath.plans.replay import PathJob
 from cartpath.sources.topics import read_alert_messages, read_event_messages, table_path
 from tests.messages import at
@@ -63,6 +64,28 @@ def test_reconciliation_of_shared_topics(spark, data_dir, name):
     assert as_counts(catalog.alert_reconciliation(spark, folder)) == plain_reconciliation(recomputed, retained)
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_lost_and_wrong_alerts_are_sent_again_once(spark, data_dir, scratch_dir, name):
+    folder = os.path.join(data_dir, name)
+    alerts = PathJob.from_folder(spark, folder).alerts.persist()
+    live = clean_alerts(read_alert_messages(spark, table_path(folder, "live_alert_messages")))
+    retained = {}
+    for r in live.collect():
+        retained.setdefault((r["user_id"], r["channel"]), []).append(r)
+    expected = set()
+    texts = {(r["user_id"], r["channel"], r["path_id"]): r["value"] for r in encode_results(alerts).collect()}
+    for a in alerts.collect():
+        near = [r["purchase_path_length"] for r in retained.get((a["user_id"], a["channel"]), []) if a["closed_at"] <= r["arrival_ts"] <= a["closed_at"] + DAY]
+        if a["purchase_path_length"] not in near:
+            key = (a["user_id"], a["channel"], a["path_id"])
+            expected.add((*key, a["closed_at"], "differing" if near else "missing", texts[key]))
+    for _ in range(2):
+        resend_alerts(alerts_to_resend(alerts, live), f"{scratch_dir}/sink")
+        found = [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/sink").collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    alerts.unpersist()
+
+
 def plain_assists(events, lookback):
     assisted, purchases = Counter(), Counter()
     users = {}
