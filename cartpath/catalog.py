@@ -76,14 +76,15 @@ def purchase_path_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_backfill_range(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the alerts closed in [2026-03-10, 2026-03-17) over the full history and replace only that range of an alerts table."""
     work = new_work_dir(spark, "backfill")
-    alerts = _job(spark, folder).alerts
+    ingest.overwrite(_job(spark, folder).alerts, f"{work}/recomputed")
+    alerts = spark.read.parquet(f"{work}/recomputed")
     table = f"{work}/alerts"
     # The table as an earlier run left it: everything but the range.
     ingest.write_alerts_table(
         alerts.filter((F.col("closed_at") < F.lit(BACKFILL_FROM)) | (F.col("closed_at") >= F.lit(BACKFILL_TO))),
         table,
     )
-    ingest.backfill_alerts(spark, _job(spark, folder).alerts, table, BACKFILL_FROM, BACKFILL_TO)
+    ingest.backfill_alerts(spark, alerts, table, BACKFILL_FROM, BACKFILL_TO)
     stored = spark.read.parquet(table)
     return stored.filter(
         (F.col("closed_at") >= F.lit(BACKFILL_FROM)) & (F.col("closed_at") < F.lit(BACKFILL_TO))

@@ -259,10 +259,11 @@ def backfill_alerts(
     # Cut the lineage to the files being replaced before overwriting them.
     combined = kept.unionByName(fresh).withColumn("closed_day", utc_date("closed_at"))
     combined = combined.checkpoint(eager=True)
-    emptied = existing.select("closed_day").distinct().join(combined, "closed_day", "left_anti").collect()
+    days = lambda alerts: {r["closed_day"] for r in alerts.select("closed_day").distinct().collect()}
+    emptied = days(existing) - days(combined)
     overwrite(combined, alerts_path, "closed_day")
-    for row in emptied:
-        overwrite(combined.drop("closed_day").limit(0), f"{alerts_path}/closed_day={row['closed_day']}")
+    for day in emptied:
+        overwrite(combined.drop("closed_day").limit(0), f"{alerts_path}/closed_day={day}")
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
