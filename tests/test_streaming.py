@@ -11,6 +11,7 @@ from cartpath.operators.rules import ALERT_COLUMNS
 from cartpath.plans.replay import PathJob
 from cartpath.sources.topics import CONFIG_MESSAGE_SCHEMA, EVENT_MESSAGE_SCHEMA, read_topic_stream
 from cartpath.streaming import jobs as S
+from cartpath.streaming.key_buckets import BUCKETS
 from tests.messages import Topics
 
 
@@ -146,3 +147,27 @@ def test_late_first_deliveries_pass_and_late_replays_do_not(spark, scratch_dir):
         stream = read_topic_stream(spark, f"{scratch_dir}/in/slice-*", EVENT_MESSAGE_SCHEMA, 1)
         S.start_dedupe_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
     assert sorted(r["seq"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [1, 2, 3, 4]
+
+
+def test_many_users_share_few_state_groups(spark, scratch_dir):
+    t = Topics()
+    users = [f"user-{i}" for i in range(3 * BUCKETS)]
+    cuts = []
+    for _ in range(2):
+        for i, user in enumerate(users):
+            t.event("ADD_TO_CART" if i % 2 else "VIEW_PRODUCT", user=user)
+            if i % 3 == 0:
+                t.purchase(user=user)
+                t.views(1, user=user)
+        cuts.append(len(t.events))
+    out, checkpoint = f"{scratch_dir}/paths", f"{scratch_dir}/checkpoint"
+    for i, part in enumerate((t.events[: cuts[0]], t.events[cuts[0] :])):
+        write_slice(spark, part, EVENT_MESSAGE_SCHEMA, f"{scratch_dir}/in", i)
+        query = S.start_closed_path_stream(read_topic_stream(spark, f"{scratch_dir}/in/slice-*", EVENT_MESSAGE_SCHEMA, 1), out, checkpoint)
+        query.awaitTermination()
+        groups = [o["numRowsTotal"] for o in query.lastProgress["stateOperators"] if o["operatorName"] == "applyInPandasWithState"]
+        assert len(groups) == 1 and groups[0] <= BUCKETS
+    columns = ["user_id", "channel", "path_id", "opened_at", "closed_at", "purchase_path_length", "views", "adds", "removes", "purchases"]
+    batch = PathJob(*t.frames(spark)).paths.where("purchases = 1").select(*columns)
+    assert sorted(map(tuple, spark.read.parquet(out).select(*columns).collect())) == sorted(map(tuple, batch.collect()))
+    assert S.read_open_path_state(spark, checkpoint).count() == len(users)
