@@ -171,3 +171,40 @@ def test_many_users_share_few_state_groups(spark, scratch_dir):
     batch = PathJob(*t.frames(spark)).paths.where("purchases = 1").select(*columns)
     assert sorted(map(tuple, spark.read.parquet(out).select(*columns).collect())) == sorted(map(tuple, batch.collect()))
     assert S.read_open_path_state(spark, checkpoint).count() == len(users)
+
+
+def test_landed_events_are_not_remembered_again(spark, scratch_dir):
+    t = Topics()
+    t.config(0, 1)
+    first = t.event("ADD_TO_CART", user="a")
+    bad = t.event("REFUND", user="a")
+    cut = len(t.events)
+    t.replay_event(first)
+    t.replay_event(bad)
+    t.purchase(user="a")
+    layout = S.StreamLayout(f"{scratch_dir}/out")
+    write_slice(spark, t.configs, CONFIG_MESSAGE_SCHEMA, f"{scratch_dir}/in/configs", 0)
+    S.start_config_source(read_topic_stream(spark, f"{scratch_dir}/in/configs/slice-*", CONFIG_MESSAGE_SCHEMA, 1), layout).awaitTermination()
+    for i, part in enumerate((t.events[:cut], t.events[cut:])):
+        write_slice(spark, part, EVENT_MESSAGE_SCHEMA, f"{scratch_dir}/in/events", i)
+        S.start_landing(read_topic_stream(spark, f"{scratch_dir}/in/events/slice-*", EVENT_MESSAGE_SCHEMA, 1), layout).awaitTermination()
+        landed = S.read_landed_stream(spark, layout)
+        alerts = S.start_alert_stream(landed, layout, unique=True)
+        for query in (alerts, *S.start_validation_stream(landed, layout, unique=True)):
+            query.awaitTermination()
+        assert [o["operatorName"] for o in alerts.lastProgress["stateOperators"]] == ["applyInPandasWithState"]
+    assert sorted_alerts(S.read_alerts(spark, layout)) == sorted_alerts(PathJob(*t.frames(spark)).alerts)
+    assert [(r["seq"], r["reason"]) for r in spark.read.parquet(layout.quarantine).collect()] == [(bad, "unknown_event_type")]
+    assert spark.read.parquet(layout.accepted).count() == 2
+
+
+def test_neighbouring_positions_are_spread_over_tasks(spark, scratch_dir):
+    # Made-up messages: one micro-batch of a gapless log.
+    rows = spark.range(60_000).selectExpr("id AS seq", "timestamp_seconds(id) AS arrival_ts", "0 AS topic_partition", "'k' AS msg_key", "'{}' AS value")
+    rows.write.parquet(f"{scratch_dir}/in/slice-000")
+    layout = S.StreamLayout(f"{scratch_dir}/out")
+    query = S.start_landing(read_topic_stream(spark, f"{scratch_dir}/in/slice-*", EVENT_MESSAGE_SCHEMA), layout)
+    query.awaitTermination()
+    groups = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert groups >= 7
+    assert spark.read.parquet(layout.landed).count() == 60_000
