@@ -20,8 +20,8 @@ from cartpath.operators.paths import PATH_KEYS
 from cartpath.operators.rules import long_path
 from cartpath.plans.ingest import RAW_CONFIG_SCHEMA, read_or_empty
 from cartpath.plans.reports import utc_date
-from cartpath.streaming.jobs import StreamLayout, run_query, start_dedupe_stream
-from cartpath.streaming.messages import land_closed_paths, table_stream
+from cartpath.streaming.jobs import StreamLayout, run_query, start_dedupe_stream, table_stream
+from cartpath.streaming.messages import land_closed_paths
 from cartpath.streaming.paths_state import CLOSED_PATH_SCHEMA
 
 REACHED_RULE_SCHEMA = f"{RAW_CONFIG_SCHEMA}, reached_at timestamp"
