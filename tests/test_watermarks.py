@@ -3,7 +3,10 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from cartpath.operators.watermarks import bounded_watermark, late_events, monotonic_timestamps
+from cartpath.sources import topics
 from tests.messages import at
 
 SCHEMA = "seq long, arrival_ts timestamp, user_id string, channel string, event_time timestamp"
@@ -50,3 +53,29 @@ def test_one_busy_second_is_spread_and_exact(spark):
 
 def test_no_events(spark):
     assert bounded_watermark(frame(spark, [])).count() == 0
+
+
+def test_ranges_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(topics, "ROWS_PER_TASK", 10)
+    random.seed(5)
+    rows = [(i, i // 3, random.randrange(500)) for i in range(300)]
+    marked = bounded_watermark(frame(spark, rows), 0)
+    assert marked.rdd.getNumPartitions() >= 30
+    greatest, expected = None, {}
+    for seq, _, happened in rows:
+        expected[seq] = naive(greatest)
+        greatest = happened if greatest is None else max(greatest, happened)
+    assert {r["seq"]: r["watermark"] for r in marked.collect()} == expected
+
+
+def test_messages_of_one_row_group_are_spread_over_tasks(spark, scratch_dir, monkeypatch):
+    # Made-up messages. The file is cut into many splits, and its only row group lies in one of them.
+    rows = spark.range(4_000).selectExpr("id AS seq", "timestamp_seconds(id) AS arrival_ts", "0 AS topic_partition", "'k' AS msg_key", "sha2(string(id), 512) AS value")
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/events")
+    monkeypatch.setattr(topics, "ROWS_PER_TASK", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        sizes = topics.read_event_messages(spark, f"{scratch_dir}/events").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(r["count"] for r in sizes) == 4_000 and max(r["count"] for r in sizes) < 400
