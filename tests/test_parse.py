@@ -201,3 +201,16 @@ def test_money_counts_by_value(spark):
     rows = [(i, at(i), 0, None, event_json(data={"price": 0}).replace('"price":0', f'"price":{p}')) for i, p in enumerate(prices)]
     got = parse.extract_payload(spark.createDataFrame(rows, EVENT_MESSAGE_SCHEMA)).orderBy("seq").collect()
     assert [r["price"] for r in got] == [None if p is None else Decimal(p) for p in prices.values()]
+
+
+def test_event_time_text_must_have_the_exact_form_and_name_a_real_time(spark):
+    # Made-up messages, one for each event time.
+    times = {
+        "2024-02-29_23:59:59": "2024-02-29 23:59:59", "2023-02-29_00:00:00": None, "2024-01-01_24:00:00": None,
+        "2024-01-01_00:00:60": None, "2024-13-01_00:00:00": None, "2024-01-01T00:00:00": None, "2024-01-01_00:00:00\\n": None,
+    }
+    message = '{"userId":"u","channel":"APP","eventType":"PURCHASE","eventTime":"%s","data":{}}'
+    rows = spark.createDataFrame([(i, message % text) for i, text in enumerate(times)], "seq long, value string")
+    found = parse.classify_event_messages(rows.selectExpr("seq", "timestamp'2024-03-01' AS arrival_ts", "value"))
+    got = [tuple(r) for r in found.orderBy("seq").selectExpr("CAST(event_time AS string)", "reason").collect()]
+    assert got == [(time, None if time else "bad_event_time") for time in times.values()]
